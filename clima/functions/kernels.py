@@ -58,3 +58,38 @@ def negation_walk(words, stems, negatable, stop) -> list:
 def negation_walk_batch(words: pd.Series, stems: pd.Series, negatable: pd.Series, stop: pd.Series) -> pd.Series:
     """:func:`negation_walk` over one Arrow batch of comments."""
     return pd.Series([negation_walk(w, s, g, p) for w, s, g, p in zip(words, stems, negatable, stop)])
+
+
+def cluster_distance_sums(batches, query_ids, query_x, block_rows: int = 512):
+    """Per query point and population cluster: sum of Euclidean distances and count.
+
+    ``batches`` yields pandas frames with ``cluster`` and ``features`` (lists
+    of floats); ``query_x`` is the broadcast query block. Distances are
+    computed ``block_rows`` population rows at a time, so memory stays at
+    ``len(query) * block_rows`` doubles however large a partition is.
+    """
+    import numpy as np
+
+    q = np.asarray(query_x, dtype=np.float64)
+    qq = (q * q).sum(axis=1)[:, None]
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        x_all = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        lab_all = pdf["cluster"].to_numpy()
+        sums: dict = {}
+        counts: dict = {}
+        for start in range(0, len(x_all), block_rows):
+            x = x_all[start:start + block_rows]
+            lab = lab_all[start:start + block_rows]
+            d2 = qq + (x * x).sum(axis=1)[None, :] - 2.0 * q @ x.T
+            d = np.sqrt(np.maximum(d2, 0.0))
+            for c in np.unique(lab):
+                m = lab == c
+                sums[c] = sums.get(c, 0.0) + d[:, m].sum(axis=1)
+                counts[c] = counts.get(c, 0) + int(m.sum())
+        rows = []
+        for c, s in sums.items():
+            rows.append(pd.DataFrame({"employee_id": query_ids, "cluster": int(c), "dist_sum": s,
+                                      "n": counts[c]}))
+        yield pd.concat(rows, ignore_index=True)

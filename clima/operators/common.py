@@ -26,14 +26,14 @@ def max_or_zero(df: DataFrame, col: str) -> Column:
     return df.select(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
 
 
-def fresh_id(key: Column, keys: DataFrame, key_col: str, stored: DataFrame) -> Column:
-    """An id above every stored id, unique per distinct ``key``.
+def fresh_id(line_no: Column, stored: DataFrame) -> Column:
+    """``max(stored id) + line_no``: an unused id per export line without numbering rows.
 
-    ``max(stored id) + key - min(key) + 1``: unused and collision-free without
-    numbering rows one by one, because keys (line numbers) are unique.
+    Export line numbers are unique and start at 1; a line number below 1
+    fails the job rather than risk reusing a stored id.
     """
-    low = keys.select(F.coalesce(F.min(key_col), F.lit(0)).cast("long")).scalar()
-    return key - low + 1 + max_or_zero(stored, "id")
+    return F.when(line_no >= 1, line_no + max_or_zero(stored, "id")).otherwise(
+        F.raise_error(F.lit("export line numbers must be >= 1")).cast("long"))
 
 
 def pct(part: Column, whole: Column) -> Column:

@@ -137,52 +137,76 @@ def resolve_foreign_keys(mapped: DataFrame, dims: dict[str, DataFrame], org_unit
 
 # ---------------------------------------------------------------- employees
 
-def upsert_employees(resolved: DataFrame, stored: DataFrame) -> DataFrame:
-    """Merge export lines into stored employees; the latest row per email wins.
+def candidate_rows(resolved: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Employee candidate rows with their order key ``_key = (_src, _ord)``.
 
-    Candidates are the stored employees, ordered before every line, and the
-    lines whose four lookups succeeded and whose trimmed emails are present,
-    ordered by ``line_no``. A row survives if no later row shares its email or
-    its corporate email. A survivor keeps the stored id of the stored employee
-    with its email, else of the one with its corporate email (unless another
-    survivor already took that id by email); otherwise it gets the new id
-    ``max(stored id) + line_no - min(line_no) + 1``, unused and unique
-    without any global numbering.
-
-    Survivors are found with two grouped maxima (one per email kind), which
-    aggregate partially on the map side, so a shared kiosk email holding a
-    large share of all lines never lands in one task.
+    Stored employees come first (``_src`` 0, ordered by id) unless they carry
+    the ``line_no`` of the export line they were loaded from; export lines
+    whose four lookups succeeded and whose trimmed emails are present follow
+    in ``line_no`` order.
     """
     attrs = [c for c in EMPLOYEE_COLUMNS if c not in ("id", "email", "corporate_email")]
-    stored_rows = stored.select(
-        F.lit(0).alias("_src"), F.col("id").cast("long").alias("_ord"),
-        clean_email(F.col("email")).alias("email"), clean_email(F.col("corporate_email")).alias("corporate_email"),
-        *[F.col(c) for c in attrs],
-    )
     lines = resolved.where(F.col("fk_reject").isNull()).select(
         F.lit(1).alias("_src"), F.col("line_no").alias("_ord"),
         clean_email(F.col("email")).alias("email"), clean_email(F.col("corporate_email")).alias("corporate_email"),
         *[F.col(c) for c in attrs],
     ).where(F.col("email").isNotNull() & F.col("corporate_email").isNotNull())
-    rows = stored_rows.unionByName(lines).withColumn("_key", F.struct("_src", "_ord"))
+    rows = lines
+    if stored is not None:
+        stored_rows = stored.select(
+            F.lit(0).alias("_src"), F.col("id").cast("long").alias("_ord"),
+            clean_email(F.col("email")).alias("email"), clean_email(F.col("corporate_email")).alias("corporate_email"),
+            *[F.col(c) for c in attrs],
+        )
+        rows = stored_rows.unionByName(lines)
+    return rows.withColumn("_key", F.struct("_src", "_ord"))
+
+
+def email_winners(rows: DataFrame) -> DataFrame:
+    """The latest row per email (by ``_key``); a grouped ``max_by`` that combines map-side."""
+    others = [c for c in rows.columns if c != "email"]
+    return rows.groupBy("email").agg(F.max_by(F.struct(*others), "_key").alias("r")).select("email", "r.*")
+
 
-    last_by_email = rows.groupBy("email").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "email"]), "_key").alias("r"))
-    last_by_email = last_by_email.select("email", "r.*")
-    last_by_corp = rows.groupBy("corporate_email").agg(F.max("_key").alias("_key"))
-    survivors = last_by_email.join(last_by_corp, ["corporate_email", "_key"], "left_semi")
+def corp_winners(rows: DataFrame) -> DataFrame:
+    """The latest ``_key`` per corporate email."""
+    return rows.groupBy("corporate_email").agg(F.max("_key").alias("_key"))
 
+
+def survivors_with_ids(by_email: DataFrame, by_corp: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows latest for both their email and their corporate email, with stable ids.
+
+    A survivor keeps the stored id of the stored employee with its email, else
+    of the one with its corporate email (unless another survivor took that id
+    by email); otherwise its id is ``max(stored id) + line_no``.
+    """
+    survivors = by_email.join(by_corp, ["corporate_email", "_key"], "left_semi")
     stored_keys = stored.select(
         F.col("id").alias("_sid"), clean_email(F.col("email")).alias("_se"), clean_email(F.col("corporate_email")).alias("_sc"))
-    by_email = survivors.join(stored_keys.select(F.col("_sid").alias("_id_e"), F.col("_se").alias("email")), "email", "left")
-    by_corp = by_email.join(
-        stored_keys.select(F.col("_sid").alias("_id_c"), F.col("_sc").alias("corporate_email")), "corporate_email", "left")
-    taken = by_corp.where(F.col("_id_e").isNotNull()).select(F.col("_id_e").alias("_id_c"))
-    corp_free = by_corp.join(taken, "_id_c", "left_anti").select("email", F.col("_id_c").alias("_id_c_ok"))
-    resolved_ids = by_corp.join(corp_free, "email", "left").withColumn(
-        "_old", F.coalesce("_id_e", "_id_c_ok"))
+    by_e = survivors.join(stored_keys.select(F.col("_sid").alias("_id_e"), F.col("_se").alias("email")), "email", "left")
+    by_c = by_e.join(stored_keys.select(F.col("_sid").alias("_id_c"), F.col("_sc").alias("corporate_email")),
+                     "corporate_email", "left")
+    taken = by_c.where(F.col("_id_e").isNotNull()).select(F.col("_id_e").alias("_id_c"))
+    corp_free = by_c.join(taken, "_id_c", "left_anti").select("email", F.col("_id_c").alias("_id_c_ok"))
+    ids = by_c.join(corp_free, "email", "left").withColumn("_old", F.coalesce("_id_e", "_id_c_ok"))
+    new_id = F.when(F.col("_src") == 1, fresh_id(F.col("_ord"), stored))
+    return ids.withColumn("id", F.coalesce("_old", new_id).cast("long")).select(*EMPLOYEE_COLUMNS, "_key")
+
+
+def upsert_employees(resolved: DataFrame, stored: DataFrame) -> DataFrame:
+    """Merge export lines into stored employees; the latest row per email wins.
 
-    new_id = F.when(F.col("_src") == 1, fresh_id(F.col("_ord"), resolved, "line_no", stored))
-    return resolved_ids.withColumn("id", F.coalesce("_old", new_id).cast("long")).select(*EMPLOYEE_COLUMNS)
+    Candidates are the stored employees, ordered before every line, and the
+    lines whose four lookups succeeded and whose trimmed emails are present,
+    ordered by ``line_no``. A row survives if no later row shares its email or
+    its corporate email. Survivors are the rows latest for their email that
+    are also latest for their corporate email: two grouped maxima that
+    aggregate partially on the map side, so a shared kiosk email holding a
+    large share of all lines never lands in one task. Ids follow
+    :func:`survivors_with_ids`.
+    """
+    rows = candidate_rows(resolved, stored)
+    return survivors_with_ids(email_winners(rows), corp_winners(rows), stored).drop("_key")
 
 
 def match_employee(lines: DataFrame, employees: DataFrame) -> DataFrame:
@@ -221,7 +245,7 @@ def import_lines(export: DataFrame, departments: DataFrame, positions: DataFrame
     """Plan the whole import of ``export`` against the stored tables.
 
     ``load_time`` (``yyyy-MM-dd HH:mm:ss``) stamps ``created_at``. New
-    response ids are ``max(stored id) + line_no - min(line_no) + 1``. When the
+    response ids are ``max(stored id) + line_no``. When the
     stored responses carry a ``line_no`` column (as tables written by
     :func:`clima.plans.ingest.run_import` do), lines already loaded are not
     appended again, so a rerun adds nothing.
@@ -253,7 +277,7 @@ def import_lines(export: DataFrame, departments: DataFrame, positions: DataFrame
     comment_cols = [q[3] for q in QUESTIONS]
     new_responses = accepted.select(
         "line_no",
-        fresh_id(F.col("line_no"), export, "line_no", feedback_responses).alias("id"),
+        fresh_id(F.col("line_no"), feedback_responses).alias("id"),
         "employee_id",
         "response_date",
         *[F.col("_s_" + c).alias(c) for c in SCORE_COLUMNS],
