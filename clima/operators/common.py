@@ -48,3 +48,8 @@ def ratio(part: Column, whole: Column) -> Column:
 def stddev_or_zero(c: Column) -> Column:
     """Sample deviation, 0 for a single value."""
     return F.coalesce(F.stddev_samp(c), F.lit(0.0))
+
+
+def lead_columns(df: DataFrame, first: list[str]) -> DataFrame:
+    """``df`` with the ``first`` columns in that order, followed by the remaining columns."""
+    return df.select(*first, *[c for c in df.columns if c not in first])

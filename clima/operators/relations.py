@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clima.operators.common import bounded_broadcast
+from clima.operators.common import bounded_broadcast, lead_columns
 from clima.sources.tables import SurveyTables
 
 # Mean eNPS (rounded half up to 2 places) and response count per department,
@@ -75,10 +75,9 @@ def feedback_context(t: SurveyTables) -> DataFrame:
     d = bounded_broadcast(t.departments.select(F.col("id").alias("department_id"), F.col("name").alias("department_name")))
     p = bounded_broadcast(t.positions.select(F.col("id").alias("position_id"), F.col("title").alias("position_title")))
     r = t.feedback_responses.withColumnRenamed("id", "response_id")
-    return (
-        r.join(emps, "employee_id").join(d, "department_id").join(p, "position_id")
-        .drop("department_id", "position_id")
-    )
+    joined = r.join(emps, "employee_id").join(d, "department_id").join(p, "position_id").drop(
+        "department_id", "position_id")
+    return lead_columns(joined, ["response_id", "employee_id", "employee_name", "department_name", "position_title"])
 
 
 def employee_profile(t: SurveyTables) -> DataFrame:
@@ -101,10 +100,12 @@ def survey_wide(t: SurveyTables) -> DataFrame:
     loc = bounded_broadcast(t.locations.select(F.col("id").alias("location_id"), F.col("name").alias("location")))
     org = bounded_broadcast(t.organizational_units.withColumnRenamed("id", "org_unit_id"))
     r = t.feedback_responses.withColumnRenamed("id", "response_id")
-    return (
+    joined = (
         r.join(emps, "employee_id").join(d, "department_id").join(p, "position_id")
         .join(loc, "location_id").join(org, "org_unit_id")
     )
+    return lead_columns(joined, ["response_id", "employee_id", "department", "position", "location", "generation",
+                                 "gender", "company_tenure"])
 
 
 def profile_table(df: DataFrame) -> DataFrame:

@@ -18,8 +18,16 @@ def comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Every kept comment scored and labelled (the sentiment results table)."""
-    return S.score_comments(comments(spark, root))
+    """Every kept comment scored and labelled (the sentiment results table), as stored.
+
+    Scoring is the expensive step, so it runs once and is written to a fresh
+    folder under the work folder; summaries read the stored table. The write
+    also fences the long chain of scoring expressions off from filters and
+    projections above it, which the optimizer would otherwise substitute into.
+    """
+    out = new_run_dir(spark, "sentiment") + "/sentiment_analysis.parquet"
+    S.score_comments(comments(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def unpivot_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -60,9 +68,7 @@ def phrase_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def score_comment_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Score every kept comment and store the results table; returns it as stored."""
-    out = new_run_dir(spark, "sentiment") + "/sentiment_analysis.parquet"
-    scored_comments(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return scored_comments(spark, root)
 
 
 def sentiment_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +118,7 @@ def run_sentiment_report(spark: SparkSession, root: str, out: str) -> dict[str,
     """
     paths = {"sentiment_analysis": f"{out}/sentiment_analysis.parquet",
              "sentiment_analysis_flat": f"{out}/sentiment_analysis_flat.parquet"}
-    scored_comments(spark, root).write.mode("overwrite").parquet(paths["sentiment_analysis"])
+    S.score_comments(comments(spark, root)).write.mode("overwrite").parquet(paths["sentiment_analysis"])
     scored = spark.read.parquet(paths["sentiment_analysis"])
     S.flatten_scored(scored).write.mode("overwrite").parquet(paths["sentiment_analysis_flat"])
     by_field = S.sentiment_by_field(scored)

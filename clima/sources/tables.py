@@ -73,3 +73,21 @@ def read_survey_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
     # monotonically_increasing_id is unique and follows line order within each
     # split, with no shuffle and no global sort.
     return raw.select(F.monotonically_increasing_id().alias("line_no"), "source_file", *EXPORT_TEXT_COLUMNS)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+                   ) -> DataFrame:
+    """A file stream over ``path``: a folder that grows with new Parquet files, or one Parquet file.
+
+    A file stream watches a folder, so a single file is read as its folder
+    filtered to that file name.
+    """
+    import os
+
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    p = path.rstrip("/")
+    if os.path.isfile(p):
+        return reader.option("pathGlobFilter", os.path.basename(p)).parquet(os.path.dirname(p))
+    return reader.parquet(p)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clima.operators import relations as R
 from clima.operators import sentiment as S
 from clima.session import new_run_dir
-from clima.sources.tables import SurveyTables
+from clima.sources.tables import SurveyTables, stream_parquet
 
 
 def start_comment_scoring(spark: SparkSession, responses_path: str, root: str, out: str, checkpoint: str,
@@ -25,10 +25,7 @@ def start_comment_scoring(spark: SparkSession, responses_path: str, root: str, o
     grows over time; ``root`` holds the static employee and dimension tables.
     """
     static = SurveyTables.load(spark, root)
-    reader = spark.readStream.schema(static.feedback_responses.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(responses_path)
+    stream = stream_parquet(spark, responses_path, static.feedback_responses.schema, max_files_per_trigger)
     t = SurveyTables(static.departments, static.positions, static.locations, static.organizational_units,
                      static.employees, stream)
     scored = S.score_context(R.feedback_context(t))
