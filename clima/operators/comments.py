@@ -183,3 +183,23 @@ def phrase_scores(normalized: DataFrame) -> DataFrame:
     return normalized.withColumn(
         "phrase_score", phrase_sum(text, {**POSITIVE_PHRASES, **NEGATIVE_PHRASES})).withColumn(
         "mod_score", phrase_sum(text, MODIFIER_PHRASES))
+
+
+_KEPT_COMMENTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT r.id AS response_id, '{q[3]}' AS field, {i} AS field_ord, r.employee_id, d.name AS department,
+       p.title AS position, r.{q[3]} AS original_text
+FROM feedback_responses r JOIN employees e ON r.employee_id = e.id
+JOIN departments d ON e.department_id = d.id JOIN positions p ON e.position_id = p.id
+WHERE r.{q[3]} IS NOT NULL
+  AND regexp_replace(r.{q[3]}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') <> '-'"""
+    for i, q in enumerate(QUESTIONS))
+
+# One row per kept comment (not NULL, not a '-' placeholder) with its context.
+UNPIVOT_COMMENTS_SQL = _KEPT_COMMENTS_SQL
+
+# Each employee's kept comments joined by one space, by field then response.
+EMPLOYEE_DOCUMENTS_SQL = f"""
+SELECT employee_id, STRING_AGG(original_text, ' ' ORDER BY field_ord, response_id) AS document,
+       COUNT(*) AS comment_count
+FROM ({_KEPT_COMMENTS_SQL}) GROUP BY employee_id
+"""

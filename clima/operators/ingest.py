@@ -367,3 +367,62 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Row count of each stored survey table.
+TABLE_COUNTS_SQL = """
+SELECT 'departments' AS table_name, COUNT(*) AS row_count FROM departments
+UNION ALL SELECT 'positions', COUNT(*) FROM positions
+UNION ALL SELECT 'locations', COUNT(*) FROM locations
+UNION ALL SELECT 'organizational_units', COUNT(*) FROM organizational_units
+UNION ALL SELECT 'employees', COUNT(*) FROM employees
+UNION ALL SELECT 'feedback_responses', COUNT(*) FROM feedback_responses
+"""
+
+
+def _coerced_score_sql(col: str) -> str:
+    t = f"regexp_replace({col}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS INTEGER) END")
+
+
+# The eight export scores of each line as integers: white space trimmed, plain
+# decimal numbers truncated toward zero, anything else NULL.
+COERCE_SCORES_SQL = "SELECT line_no, " + ", ".join(
+    f"{_coerced_score_sql(src)} AS {dst}" for src, _, dst, _ in QUESTIONS) + " FROM survey_export"
+
+
+def _extended_dimension_sql(dimension: str, table: str, value_col: str, export_col: str) -> str:
+    return f"""
+SELECT '{dimension}' AS dimension, id, {value_col} AS value FROM {table}
+UNION ALL
+SELECT '{dimension}', (SELECT COALESCE(MAX(id), 0) FROM {table}) + ROW_NUMBER() OVER (ORDER BY first_line), value
+FROM (SELECT {export_col} AS value, MIN(line_no) AS first_line FROM survey_export
+      WHERE {export_col} IS NOT NULL AND {export_col} NOT IN (SELECT {value_col} FROM {table})
+      GROUP BY {export_col})"""
+
+
+# Department, position and location tables extended with unseen export values;
+# new ids follow the stored maximum in order of first appearance.
+BUILD_DIMENSIONS_SQL = "\nUNION ALL".join([
+    _extended_dimension_sql("department", "departments", "name", "area"),
+    _extended_dimension_sql("position", "positions", "title", "cargo"),
+    _extended_dimension_sql("location", "locations", "name", "localidade"),
+])
+
+# Organisational units extended with unseen complete five-level export paths.
+BUILD_ORG_UNITS_SQL = """
+SELECT id, n0_empresa, n1_diretoria, n2_gerencia, n3_coordenacao, n4_area FROM organizational_units
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM organizational_units) + ROW_NUMBER() OVER (ORDER BY first_line),
+       n0_empresa, n1_diretoria, n2_gerencia, n3_coordenacao, n4_area
+FROM (SELECT n0_empresa, n1_diretoria, n2_gerencia, n3_coordenacao, n4_area, MIN(line_no) AS first_line
+      FROM survey_export x
+      WHERE n0_empresa IS NOT NULL AND n1_diretoria IS NOT NULL AND n2_gerencia IS NOT NULL
+        AND n3_coordenacao IS NOT NULL AND n4_area IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM organizational_units o
+                        WHERE o.n0_empresa = x.n0_empresa AND o.n1_diretoria = x.n1_diretoria
+                          AND o.n2_gerencia = x.n2_gerencia AND o.n3_coordenacao = x.n3_coordenacao
+                          AND o.n4_area = x.n4_area)
+      GROUP BY n0_empresa, n1_diretoria, n2_gerencia, n3_coordenacao, n4_area)
+"""

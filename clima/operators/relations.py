@@ -127,3 +127,18 @@ def cluster_members(segments: DataFrame, employees: DataFrame, cluster: int | No
     seg = segments if cluster is None else segments.where(F.col("cluster") == cluster)
     return seg.select("employee_id", "cluster").join(
         employees.select(F.col("id").alias("employee_id"), "name", "department_id"), "employee_id")
+
+
+# Employees with department name and position title (inner joins).
+EMPLOYEE_PROFILE_SQL = """
+SELECT e.id, d.name AS department_name, p.title AS position_title, e.gender, e.generation, e.company_tenure
+FROM employees e
+JOIN departments d ON e.department_id = d.id
+JOIN positions p ON e.position_id = p.id
+"""
+
+# Employees of every stored segment.
+CLUSTER_MEMBERS_SQL = """
+SELECT s.employee_id, s.cluster, e.name, e.department_id
+FROM segment_assignments s JOIN employees e ON e.id = s.employee_id
+"""

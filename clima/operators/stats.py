@@ -158,7 +158,9 @@ def quantile_buckets(responses: DataFrame, col: str = "enps_score", labels=("Low
     q = len(labels)
     edges = quantile_edges(responses, col, q)
     v = F.col(col).cast("double")
-    dup = F.exists(F.sequence(F.lit(1), F.lit(q)), lambda i: F.element_at(edges, i) >= F.element_at(edges, i + 1))
+    dup = F.lit(False)
+    for i in range(1, q + 1):
+        dup = dup | (F.element_at(edges, i) >= F.element_at(edges, i + 1))
     bucket = None
     for i, lab in enumerate(labels, start=1):
         cond = v <= F.element_at(edges, i + 1)
@@ -277,10 +279,11 @@ def fit_enps_forest(wide: DataFrame, split: DataFrame, num_trees: int = 100, max
 def regression_metrics(preds: DataFrame) -> DataFrame:
     """R squared and RMSE of predictions; R squared is NULL for a constant target."""
     y, p = F.col("enps_score").cast("double"), F.col("prediction")
-    mean_y = preds.select(F.avg(y)).scalar()
-    return preds.agg(F.count(F.lit(1)).alias("n"), F.sum((y - p) ** 2).alias("sse"),
-                     F.sum((y - mean_y) ** 2).alias("sst")).select(
-        "n", F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),
+    # One pass: the total sum of squares is sum(y^2) - sum(y)^2 / n.
+    sums = preds.agg(F.count(F.lit(1)).alias("n"), F.sum((y - p) ** 2).alias("sse"),
+                     F.sum(y).alias("sy"), F.sum(y * y).alias("syy"), F.min(y).alias("lo"), F.max(y).alias("hi"))
+    return sums.withColumn("sst", F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")).select(
+        "n", F.when(F.col("hi") > F.col("lo"), 1 - F.col("sse") / F.col("sst")).alias("r2"),
         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
 
 
@@ -291,3 +294,46 @@ def forest_importance(spark, model, names: list[str], n: int = 10) -> DataFrame:
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(rows)],
                                  "rank int, feature string, importance double")
 
+
+
+_SCORE_LIST_SQL = ", ".join(SCORE_COLUMNS)
+
+# Count, mean, sample deviation, minimum, linear quartiles and maximum per score.
+DESCRIBE_SCORES_SQL = f"""
+WITH long AS (UNPIVOT (SELECT {_SCORE_LIST_SQL} FROM feedback_responses) ON {_SCORE_LIST_SQL}
+              INTO NAME score VALUE value)
+SELECT score, COUNT(*) AS count, AVG(value::DOUBLE) AS mean, STDDEV_SAMP(value::DOUBLE) AS std,
+       MIN(value)::DOUBLE AS min, QUANTILE_CONT(value::DOUBLE, 0.25) AS q25,
+       QUANTILE_CONT(value::DOUBLE, 0.5) AS median, QUANTILE_CONT(value::DOUBLE, 0.75) AS q75,
+       MAX(value)::DOUBLE AS max
+FROM long GROUP BY score
+"""
+
+# Pearson correlation of every ordered pair of scores on pairwise-complete rows.
+CORRELATION_MATRIX_SQL = f"""
+WITH long AS (UNPIVOT (SELECT id, {_SCORE_LIST_SQL} FROM feedback_responses) ON {_SCORE_LIST_SQL}
+              INTO NAME score VALUE value),
+names AS (SELECT UNNEST([{", ".join(f"'{c}'" for c in SCORE_COLUMNS)}]) AS score),
+agg AS (
+  SELECT a.score AS score_a, b.score AS score_b, COUNT(*) AS pairs,
+         CASE WHEN COUNT(*) >= 2 AND VAR_POP(a.value::DOUBLE) > 0 AND VAR_POP(b.value::DOUBLE) > 0
+              THEN CORR(a.value::DOUBLE, b.value::DOUBLE) END AS r
+  FROM long a JOIN long b ON a.id = b.id GROUP BY a.score, b.score)
+SELECT x.score AS score_a, y.score AS score_b, agg.r, COALESCE(agg.pairs, 0) AS pairs
+FROM names x CROSS JOIN names y
+LEFT JOIN agg ON agg.score_a = x.score AND agg.score_b = y.score
+"""
+
+# Mean of each score per department over the six-table join.
+GROUP_SCORE_PROFILE_SQL = f"""
+WITH w AS (
+  SELECT d.name AS department, {", ".join("r." + c for c in SCORE_COLUMNS)}
+  FROM feedback_responses r
+  JOIN employees e ON r.employee_id = e.id
+  JOIN departments d ON e.department_id = d.id
+  JOIN positions p ON e.position_id = p.id
+  JOIN locations l ON e.location_id = l.id
+  JOIN organizational_units o ON e.org_unit_id = o.id
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT department, '{c}' AS score, AVG({c}::DOUBLE) AS mean FROM w GROUP BY department" for c in SCORE_COLUMNS)
