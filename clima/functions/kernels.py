@@ -55,9 +55,40 @@ def negation_walk(words, stems, negatable, stop) -> list:
     return out
 
 
-def negation_walk_batch(words: pd.Series, stems: pd.Series, negatable: pd.Series, stop: pd.Series) -> pd.Series:
-    """:func:`negation_walk` over one Arrow batch of comments."""
-    return pd.Series([negation_walk(w, s, g, p) for w, s, g, p in zip(words, stems, negatable, stop)])
+def token_rewriter(stem, negatable_words, skip_words, negatable_stems, stop_words):
+    """Batch function: words of each comment to final tokens (stems, ``NOT_`` markers, ``sinto_falta``).
+
+    ``stem`` stems one word; it is memoised per worker, so each distinct
+    word is stemmed once per Python worker however often it occurs. A word
+    is negatable when it is not a skip word and it, or its stem, is one of
+    the negatable words, or its stem contains ``satisf``.
+    """
+    memo: dict = {}
+
+    def cached(word: str) -> str:
+        out = memo.get(word)
+        if out is None:
+            if len(memo) >= 1 << 17:
+                memo.clear()
+            out = memo[word] = stem(word)
+        return out
+
+    negatable_words, skip_words = frozenset(negatable_words), frozenset(skip_words)
+    negatable_stems, stop_words = frozenset(negatable_stems), frozenset(stop_words)
+
+    def one(words) -> list:
+        if words is None:
+            return []
+        stems = [cached(w) for w in words]
+        negatable = [w not in skip_words and (w in negatable_words or s in negatable_stems or "satisf" in s)
+                     for w, s in zip(words, stems)]
+        stop = [w in stop_words for w in words]
+        return negation_walk(words, stems, negatable, stop)
+
+    def batch(words: pd.Series) -> pd.Series:
+        return pd.Series([one(w) for w in words])
+
+    return batch
 
 
 def cluster_distance_sums(batches, query_ids, query_x, block_rows: int = 512):

@@ -8,20 +8,27 @@ words ending in ``s`` and feminine reduction only on words ending in ``a``;
 verb reduction runs only when noun reduction changed nothing, and vowel
 removal only when neither did.
 
-The rules are data. :func:`stem_words` compiles them into one ``CASE`` chain
-per step, applied with ``transform`` so that stemming stays inside the JVM;
-:func:`stem_word` applies the same table in Python to the handful of constant
-words (lexicon, negatable words) once, on the driver. Comment text is stripped
-of accents before stemming, so accented suffixes only matter for constants.
-This table is a faithful but not verified reconstruction of the published
-rules; callers may pass their own ``(word, stem)`` table to the jobs instead.
+The rules are data. :func:`stem_word` applies them in Python: to constant
+word lists on the driver, and inside the comment-rewriting pandas UDF, where
+it is memoised so each distinct word is stemmed about once per worker.
+:func:`stem_words` compiles the same table into one ``CASE`` chain per step,
+applied with ``transform``; the corpus vocabulary job uses it on distinct
+words only. Comment text is stripped of accents before stemming, so accented
+suffixes only matter for constants. This table is a faithful but not verified
+reconstruction of the published rules.
 """
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Shipped by value inside Python tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Rule = tuple  # (suffix, min_stem, replacement, exceptions)
 
 PLURAL = [

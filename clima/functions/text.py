@@ -26,7 +26,8 @@ def accent_folding() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     through ``translate``, to nothing (a lone combining mark) by deletion, or to
     several characters (ligatures, fractions, letter digraphs) through
     ``replace``. Only Latin-script and symbol blocks fold to several characters;
-    scripts such as Hangul stay composed.
+    scripts such as Hangul stay composed. A character that folds to several
+    characters none of which normalisation keeps is deleted outright.
     """
     src, dst, dels, multi = [], [], [], []
     for cp in range(0xA0, 0x10000):
@@ -39,7 +40,9 @@ def accent_folding() -> tuple[str, str, tuple[tuple[str, str], ...]]:
         if len(folded) == 1:
             src.append(ch)
             dst.append(folded)
-        elif not folded:
+        elif not folded or not _keeps_any(folded):
+            # Expansions made only of punctuation and symbols (an ellipsis
+            # becomes three full stops) are deleted later anyway.
             dels.append(ch)
         elif cp < 0x0250 or 0x1E00 <= cp < 0x2200 or 0xFB00 <= cp <= 0xFB06:
             multi.append((ch, folded))
@@ -47,23 +50,22 @@ def accent_folding() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(src) + "".join(dels), "".join(dst), tuple(multi)
 
 
+def _keeps_any(text: str) -> bool:
+    """Does ``text`` hold a character that normalisation keeps (letter, digit, underscore, space)?"""
+    return any(c.isalnum() or c == "_" or c.isspace() for c in text.lower())
+
+
 def _fold_accents(c: Column) -> Column:
     src, dst, multi = accent_folding()
     folded = F.translate(c, src, dst)
-    if multi:
-        chars = "".join(ch for ch, _ in multi)
-        expanded = folded
-        for ch, rep in multi:
-            expanded = F.replace(expanded, F.lit(ch), F.lit(rep))
-        folded = F.when(F.rlike(folded, F.lit("[" + _escape_class(chars) + "]")), expanded).otherwise(folded)
+    # A plain chain of replacements: one that finds nothing is a cheap scan,
+    # and a guarding regex test over all the characters costs more than it saves.
+    for ch, rep in multi:
+        folded = F.replace(folded, F.lit(ch), F.lit(rep))
     # Decomposed input carries its marks separately.
     return F.regexp_replace(folded, r"\p{M}", "")
 
 
-def _escape_class(chars: str) -> str:
-    return "".join("\\" + ch if ch in "\\]^-[" else ch for ch in chars)
-
-
 def normalize_text(c: Column) -> Column:
     """Lower-case, strip accents, delete punctuation, collapse white space.
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clima.functions.kernels import negation_walk_batch
+from clima.functions.kernels import token_rewriter
 from clima.functions.scores import trim_space
-from clima.functions.stemmer import stem_column, stem_word, stem_words
+from clima.functions.stemmer import stem_column, stem_word
 from clima.functions.text import ngrams, normalize_text, split_words
 from clima.schema import QUESTIONS
 
@@ -141,13 +141,10 @@ def negatable_stems() -> tuple[str, ...]:
     return tuple(sorted({stem_word(w) for w in NEGATABLE_WORDS}))
 
 
-def negatable_flags(words: Column, stems: Column) -> Column:
-    """Per word: can a preceding negator negate it?"""
-    return F.zip_with(words, stems, lambda w, s: (~w.isin(*SKIP_WORDS)) & (
-        w.isin(*NEGATABLE_WORDS) | s.isin(*negatable_stems()) | s.contains("satisf")))
-
-
-_negation_walk = F.pandas_udf(negation_walk_batch, T.ArrayType(T.StringType()))
+@functools.lru_cache(maxsize=1)
+def _rewrite_udf():
+    rewrite = token_rewriter(stem_word, NEGATABLE_WORDS, SKIP_WORDS, negatable_stems(), portuguese_stop_words())
+    return F.pandas_udf(rewrite, T.ArrayType(T.StringType()))
 
 
 def mark_negations(normalized: DataFrame) -> DataFrame:
@@ -158,14 +155,17 @@ def mark_negations(normalized: DataFrame) -> DataFrame:
     words in between (or is dropped itself when none follows); straight after,
     ``nao esta``/``e esta`` followed by more words starts one more such search.
     ``sinto falta`` becomes ``sinto_falta``; other stop words are dropped and
-    the rest are stemmed. Stems and flags are column expressions; only the
-    walk itself runs in Python, one Arrow batch at a time.
+    the rest are stemmed.
+
+    The walk is sequential with look-ahead, and stemming is a long ordered
+    rule list per word, so both run in one Arrow-batched pandas UDF per
+    comment's word array. Stems are memoised per Python worker: the
+    vocabulary is far smaller than the word stream, so each distinct word is
+    stemmed about once. (The same rules as column expressions, see
+    :func:`stem_vocabulary`, cost an interpreted rule chain per word
+    occurrence and were many times slower on long texts.)
     """
-    staged = normalized.withColumn("_stems", stem_words(F.col("words"))).withColumn(
-        "_neg", negatable_flags(F.col("words"), F.col("_stems"))).withColumn(
-        "_stop", F.transform("words", stop_flag))
-    return staged.withColumn("tokens", _negation_walk("words", "_stems", "_neg", "_stop")).drop(
-        "_stems", "_neg", "_stop")
+    return normalized.withColumn("tokens", _rewrite_udf()("words"))
 
 
 # ---------------------------------------------------------------- phrases

@@ -15,7 +15,7 @@ from clima.operators import personas as P
 from clima.operators import relations as R
 from clima.operators import risk as RK
 from clima.plans.sentiment import comments, scored_comments
-from clima.session import new_run_dir
+from clima.session import materialize, new_run_dir
 from clima.sources.tables import SurveyTables, read_segments
 
 
@@ -23,9 +23,13 @@ def _profile(spark: SparkSession, root: str) -> DataFrame:
     return R.employee_profile(SurveyTables.load(spark, root))
 
 
-def features_long(spark: SparkSession, root: str) -> DataFrame:
-    """Assembled, unscaled long-form features of every employee."""
-    return X.assemble_features(scored_comments(spark, root), comments(spark, root), _profile(spark, root))
+def features_long(spark: SparkSession, root: str, scored: DataFrame | None = None) -> DataFrame:
+    """Assembled, unscaled long-form features of every employee, stored once per call.
+
+    ``scored`` may pass a scored comment table the caller already stored.
+    """
+    scored = scored if scored is not None else scored_comments(spark, root)
+    return materialize(X.assemble_features(scored, comments(spark, root), _profile(spark, root)), "features")
 
 
 def standardized_long(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +40,7 @@ def segment_points(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """Standardised feature arrays of segmented employees, and their stored labels."""
     labels = read_segments(spark, root).select("employee_id", F.col("cluster").cast("int"))
     pts = X.feature_arrays(standardized_long(spark, root)).join(labels.select("employee_id"), "employee_id")
-    return pts, labels
+    return materialize(pts, "points"), labels
 
 
 def sentiment_features(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +97,7 @@ def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_points(spark: SparkSession, root: str) -> DataFrame:
-    return X.feature_arrays(standardized_long(spark, root)).cache()
+    return materialize(X.feature_arrays(standardized_long(spark, root)), "points")
 
 
 def kmeans_assign(spark: SparkSession, root: str, k: int = 9, n_init: int = 3, seed: int = 42) -> DataFrame:
@@ -169,10 +173,14 @@ def salient_feature_means(spark: SparkSession, root: str, min_abs: float = 0.1)
     return P.salient_feature_means(features_long(spark, root), read_segments(spark, root), min_abs)
 
 
-def personas(spark: SparkSession, root: str, labels: DataFrame, with_risk: bool = True) -> DataFrame:
-    """Nested persona rows for ``labels`` (stored or freshly fitted segments)."""
+def personas(spark: SparkSession, root: str, labels: DataFrame, with_risk: bool = True,
+             scored: DataFrame | None = None, features: DataFrame | None = None) -> DataFrame:
+    """Nested persona rows for ``labels`` (stored or freshly fitted segments).
+
+    ``scored`` and ``features`` may pass tables the caller already stored.
+    """
     t = SurveyTables.load(spark, root)
-    scored = scored_comments(spark, root)
+    scored = scored if scored is not None else scored_comments(spark, root)
     profile = R.employee_profile(t)
     risk = None
     if with_risk:
@@ -181,7 +189,8 @@ def personas(spark: SparkSession, root: str, labels: DataFrame, with_risk: bool
         labels, K.cluster_sizes(labels), P.cluster_demographics(profile, labels),
         P.cluster_sentiment_profile(scored, labels),
         P.cluster_key_terms(P.cluster_term_scores(comments(spark, root), labels)),
-        P.salient_feature_means(features_long(spark, root), labels), risk)
+        P.salient_feature_means(features if features is not None else features_long(spark, root, scored), labels),
+        risk)
 
 
 def build_personas(spark: SparkSession, root: str) -> DataFrame:
@@ -202,20 +211,22 @@ def run_segmentation(spark: SparkSession, root: str, out: str, ks=range(2, 11),
     """
     paths = {k: f"{out}/{k}" for k in ("features", "metrics", "labels", "risk_scores", "assignments",
                                        "personas", "importance")}
-    standardized_long(spark, root).write.mode("overwrite").parquet(paths["features"])
+    scored = scored_comments(spark, root)
+    features = features_long(spark, root, scored)
+    X.standardize_features(features).write.mode("overwrite").parquet(paths["features"])
     z = spark.read.parquet(paths["features"])
-    points = X.feature_arrays(z).cache()
+    points = materialize(X.feature_arrays(z), "points").cache()
     metrics, labels = K.select_k(points, ks, n_init=n_init, sample_size=sample_size)
     metrics.write.mode("overwrite").parquet(paths["metrics"])
     labels.write.mode("overwrite").parquet(paths["labels"])
     labels = spark.read.parquet(paths["labels"])
     t = SurveyTables.load(spark, root)
-    risk = RK.overall_risk(scored_comments(spark, root), t.employees, labels)
+    risk = RK.overall_risk(scored, t.employees, labels)
     risk.write.mode("overwrite").option("header", True).csv(paths["risk_scores"])
     risk.select("employee_id", "cluster", F.col("overall_risk").alias("risk_score")).write.mode("overwrite").option(
         "header", True).csv(paths["assignments"])
-    personas(spark, root, labels).write.mode("overwrite").json(paths["personas"])
-    K.cluster_feature_importance(features_long(spark, root), labels).write.mode("overwrite").parquet(
+    personas(spark, root, labels, scored=scored, features=features).write.mode("overwrite").json(paths["personas"])
+    K.cluster_feature_importance(features, labels).write.mode("overwrite").parquet(
         paths["importance"])
     return paths
 
