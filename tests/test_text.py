@@ -89,11 +89,14 @@ def test_negation_marking(spark, text, tokens):
 
 
 def test_phrase_overlaps_all_count(spark):
-    df = C.phrase_scores(C.with_normalized(_comments(spark, ["mas poderia melhorar", "sinto falta de apoio", ""])))
+    texts = ["mas poderia melhorar", "sinto falta de apoio", "", "Mas pode melhorar, mas poderia!"]
+    df = C.phrase_scores(C.with_normalized(_comments(spark, texts)))
     rows = {r["response_id"]: (r["phrase_score"], r["mod_score"]) for r in df.collect()}
-    assert rows[0] == (0.0, -1.5)
+    # 'mas poderia' also contains 'mas pode'; 'pode melhorar' is not a substring of it.
+    assert rows[0] == (0.0, -1.0)
     assert rows[1] == (-3.0, 0.0)
     assert rows[2] == (0.0, 0.0)
+    assert rows[3] == (0.0, -1.5)
 
 
 def test_scoring_is_partition_invariant(spark):
