@@ -231,3 +231,24 @@ def feature_arrays(long: DataFrame, value_col: str = "z") -> DataFrame:
     return long.groupBy("employee_id").agg(
         F.array_sort(F.collect_list(F.struct("feature_ord", F.col(value_col).alias("v")))).alias("_x")
     ).select("employee_id", F.transform("_x", lambda e: e["v"]).alias("features"))
+
+
+_PROFILE_SQL = """
+SELECT e.id, d.name AS department_name, p.title AS position_title, e.gender, e.generation, e.company_tenure
+FROM employees e JOIN departments d ON e.department_id = d.id JOIN positions p ON e.position_id = p.id
+"""
+
+# 0/1 indicator per employee for every attribute value seen; NULL gives 0.
+ONE_HOT_PROFILE_SQL = f"""
+WITH prof AS ({_PROFILE_SQL}),
+levels AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{prefix}_' || {col} AS feature, '{col}' AS attr, {col} AS level FROM prof "
+    f"WHERE {col} IS NOT NULL" for col, prefix in ONE_HOT) + """
+)
+SELECT p.id AS employee_id, l.feature,
+       CASE WHEN COALESCE(CASE l.attr """ + " ".join(
+    f"WHEN '{col}' THEN p.{col} = l.level" for col, _ in ONE_HOT) + """ END, FALSE) THEN 1.0 ELSE 0.0 END::DOUBLE
+       AS value
+FROM prof p CROSS JOIN levels l
+"""

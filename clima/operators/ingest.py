@@ -426,3 +426,41 @@ FROM (SELECT n0_empresa, n1_diretoria, n2_gerencia, n3_coordenacao, n4_area, MIN
                           AND o.n4_area = x.n4_area)
       GROUP BY n0_empresa, n1_diretoria, n2_gerencia, n3_coordenacao, n4_area)
 """
+
+
+def _trimmed_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+
+_DATE_FORMATS_SQL = [
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%dT%H:%M:%S"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+    ("[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}", "%d/%m/%Y %H:%M"),
+    ("[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y"),
+]
+
+# Response date text parsed by the first whole-text format that gives a real date.
+PARSE_RESPONSE_DATES_SQL = "SELECT line_no, CASE " + " ".join(
+    f"WHEN regexp_full_match({_trimmed_sql('data_da_resposta')}, '{pattern}') "
+    f"THEN try_strptime({_trimmed_sql('data_da_resposta')}, '{fmt}')" for pattern, fmt in _DATE_FORMATS_SQL
+) + " END AS response_date FROM survey_export"
+
+# Every export line with its four dimension ids (from the extended tables) and
+# the first failed lookup.
+RESOLVE_FOREIGN_KEYS_SQL = f"""
+WITH dims AS ({BUILD_DIMENSIONS_SQL}),
+org AS ({BUILD_ORG_UNITS_SQL}),
+ids AS (
+  SELECT x.line_no, dd.id AS department_id, dp.id AS position_id, dl.id AS location_id, o.id AS org_unit_id
+  FROM survey_export x
+  LEFT JOIN (SELECT id, value FROM dims WHERE dimension = 'department') dd ON dd.value = x.area
+  LEFT JOIN (SELECT id, value FROM dims WHERE dimension = 'position') dp ON dp.value = x.cargo
+  LEFT JOIN (SELECT id, value FROM dims WHERE dimension = 'location') dl ON dl.value = x.localidade
+  LEFT JOIN org o ON o.n0_empresa = x.n0_empresa AND o.n1_diretoria = x.n1_diretoria
+    AND o.n2_gerencia = x.n2_gerencia AND o.n3_coordenacao = x.n3_coordenacao AND o.n4_area = x.n4_area)
+SELECT line_no, department_id, position_id, location_id, org_unit_id,
+       CASE WHEN department_id IS NULL THEN 'department' WHEN position_id IS NULL THEN 'position'
+            WHEN location_id IS NULL THEN 'location' WHEN org_unit_id IS NULL THEN 'org_unit' END AS reject_reason
+FROM ids
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clima.operators.common import bounded_broadcast, lead_columns
+from clima.schema import RESPONSE_COLUMNS
 from clima.sources.tables import SurveyTables
 
 # Mean eNPS (rounded half up to 2 places) and response count per department,
@@ -142,3 +143,13 @@ CLUSTER_MEMBERS_SQL = """
 SELECT s.employee_id, s.cluster, e.name, e.department_id
 FROM segment_assignments s JOIN employees e ON e.id = s.employee_id
 """
+
+# Responses with employee name, department name and position title.
+FEEDBACK_CONTEXT_SQL = """
+SELECT r.id AS response_id, r.employee_id, e.name AS employee_name, d.name AS department_name,
+       p.title AS position_title, """ + ", ".join("r." + c for c in RESPONSE_COLUMNS[2:]) + """
+FROM feedback_responses r
+JOIN employees e ON r.employee_id = e.id
+JOIN departments d ON e.department_id = d.id
+JOIN positions p ON e.position_id = p.id
+"""

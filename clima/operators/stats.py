@@ -205,10 +205,12 @@ def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
     """
     d = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(
         F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-    top = d.groupBy("g").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "g").limit(2)
-    g1 = top.select(F.first("g")).scalar()
-    g2 = top.select(F.last("g")).scalar()
-    two = d.join(F.broadcast(top.select("g")), "g")
+    # The two largest groups: a two-row result, brought to the driver as literals.
+    top = d.groupBy("g").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "g").limit(2).collect()
+    names = [r["g"] for r in top]
+    g1 = F.lit(names[0] if names else None).cast("string")
+    g2 = F.lit(names[1] if len(names) > 1 else None).cast("string")
+    two = d.where(F.col("g").isin(*names)) if names else d.limit(0)
     per_v = two.groupBy("v").agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("g") == g1).alias("t1"))
     w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_v.select("t", "t1", (F.coalesce(F.sum("t").over(w), F.lit(0)) + (F.col("t") + 1) / 2.0).alias("mr"))

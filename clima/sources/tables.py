@@ -71,8 +71,8 @@ def read_survey_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
         .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
     )
     # monotonically_increasing_id is unique and follows line order within each
-    # split, with no shuffle and no global sort.
-    return raw.select(F.monotonically_increasing_id().alias("line_no"), "source_file", *EXPORT_TEXT_COLUMNS)
+    # split, with no shuffle and no global sort; line numbers start at 1.
+    return raw.select((F.monotonically_increasing_id() + 1).alias("line_no"), "source_file", *EXPORT_TEXT_COLUMNS)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
