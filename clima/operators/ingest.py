@@ -241,11 +241,14 @@ class ImportResult:
 
 def import_lines(export: DataFrame, departments: DataFrame, positions: DataFrame, locations: DataFrame,
                  organizational_units: DataFrame, employees: DataFrame, feedback_responses: DataFrame,
-                 load_time: str, date_formats: list | None = None) -> ImportResult:
+                 load_time: str, date_formats: list | None = None, stage=None) -> ImportResult:
     """Plan the whole import of ``export`` against the stored tables.
 
     ``load_time`` (``yyyy-MM-dd HH:mm:ss``) stamps ``created_at``. New
-    response ids are ``max(stored id) + line_no``. When the
+    response ids are ``max(stored id) + line_no``. ``stage``, when given,
+    stores an intermediate table and returns it read back (``stage(df,
+    name)``); it is applied to the merged employees and to the typed lines,
+    which every output reads, so neither is computed twice. When the
     stored responses carry a ``line_no`` column (as tables written by
     :func:`clima.plans.ingest.run_import` do), lines already loaded are not
     appended again, so a rerun adds nothing.
@@ -255,6 +258,8 @@ def import_lines(export: DataFrame, departments: DataFrame, positions: DataFrame
     org = build_org_units(mapped, organizational_units)
     resolved = resolve_foreign_keys(mapped, dims, org)
     emps = upsert_employees(resolved, employees)
+    if stage is not None:
+        emps = stage(emps, "employees")
 
     typed = resolved.select(
         "*",
@@ -270,6 +275,8 @@ def import_lines(export: DataFrame, departments: DataFrame, positions: DataFrame
         .when(F.col("employee_id").isNull(), "employee")
     )
     lines = matched.withColumn("reject_reason", reason)
+    if stage is not None:
+        lines = stage(lines, "lines")
 
     accepted = lines.where(F.col("reject_reason").isNull())
     if "line_no" in feedback_responses.columns:

@@ -61,6 +61,7 @@ def read_survey_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
     variants do not matter. ``line_no`` numbers lines by file and position so
     that "first" and "last" stay well defined; ``source_file`` keeps the file
     name. ``multiline`` allows quoted line breaks but makes each file one split.
+    An empty field, quoted or not, reads as NULL.
     """
     from pyspark.sql import functions as F
 

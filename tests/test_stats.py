@@ -31,7 +31,7 @@ def test_chi_square_with_yates_at_one_dof(spark):
 
 
 def test_mann_whitney_mid_ranks(spark):
-    rows = [("big", v) for v in (1, 2, 2, 3, 5)] + [("small", v) for v in (2, 4, 6)] + [("tiny", 9)]
+    rows = [("big", float(v)) for v in (1, 2, 2, 3, 5)] + [("small", float(v)) for v in (2, 4, 6)] + [("tiny", 9.0)]
     r = S.mann_whitney(spark.createDataFrame(rows, "g string, v double"), "v", "g").collect()[0]
     assert (r["group_1"], r["group_2"], r["n1"], r["n2"]) == ("big", "small", 5, 3)
     # Ranks of 1,2,2,2,3,4,5,6: big holds 1, 3, 3, 5, 7 = 19, so U = 19 - 15 = 4.
