@@ -78,13 +78,42 @@ def document_terms(comments: DataFrame, stop: list[str] | None = None, min_len:
     inner = toks.select("employee_id", F.explode(F.concat(F.col("t"), ngrams(F.col("t"), 2))).alias("term"))
     edges = toks.select("employee_id", "field_ord", "response_id",
                         F.element_at("t", 1).alias("first"), F.element_at("t", -1).alias("last"))
-    w = Window.partitionBy("employee_id").orderBy("field_ord", "response_id")
-    across = edges.select("employee_id", F.concat_ws(" ", F.lag("last").over(w), F.col("first")).alias("term"),
-                          F.lag("last").over(w).isNotNull().alias("_has")).where("_has")
-    terms = inner.select("employee_id", "term").unionByName(across.select("employee_id", "term"))
+    prev = previous_last_token(edges)
+    across = prev.select("employee_id", F.concat_ws(" ", "prev_last", "first").alias("term")).where(
+        F.col("prev_last").isNotNull())
+    terms = inner.select("employee_id", "term").unionByName(across)
     return terms.groupBy("employee_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+# Response ids per block when looking up each comment's predecessor (see previous_last_token).
+ORDER_BLOCK_BITS = 16
+
+
+def previous_last_token(edges: DataFrame) -> DataFrame:
+    """For each comment, the last token of the employee's previous comment in (field_ord, response_id) order.
+
+    ``edges`` holds ``(employee_id, field_ord, response_id, first, last)``
+    per comment. A window over each employee would put an employee's comments
+    in one task, and one shared account can hold a large share of all
+    comments. Instead comments are cut into blocks of consecutive response
+    ids within (employee, field): the predecessor inside a block comes from a
+    window over that block, and the first comment of a block takes the last
+    token of the previous non-empty block, from a window over one summary
+    row per block. Both windows are bounded: by the block width, and by the
+    number of blocks of one employee. Returns ``edges`` plus ``prev_last``.
+    """
+    e = edges.withColumn("_blk", F.shiftright(F.col("response_id"), ORDER_BLOCK_BITS))
+    keys = ["employee_id", "field_ord", "_blk"]
+    inside = e.withColumn("_prev", F.lag("last").over(Window.partitionBy(*keys).orderBy("response_id")))
+    blocks = e.groupBy(*keys).agg(F.max_by("last", "response_id").alias("_blast"))
+    blocks = blocks.select(*keys, F.lag("_blast").over(
+        Window.partitionBy("employee_id").orderBy("field_ord", "_blk")).alias("_before"))
+    heads = inside.where(F.col("_prev").isNull()).join(blocks, keys).select(
+        *edges.columns, F.col("_before").alias("prev_last"))
+    rest = inside.where(F.col("_prev").isNotNull()).select(*edges.columns, F.col("_prev").alias("prev_last"))
+    return heads.unionByName(rest)
+
+
 def tfidf_features(comments: DataFrame, max_features: int = 100, stop: list[str] | None = None) -> DataFrame:
     """TF-IDF of the ``max_features`` most frequent unigrams and bigrams per employee.
 
