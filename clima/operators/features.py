@@ -114,20 +114,34 @@ def previous_last_token(edges: DataFrame) -> DataFrame:
     return heads.unionByName(rest)
 
 
-def tfidf_features(comments: DataFrame, max_features: int = 100, stop: list[str] | None = None) -> DataFrame:
+def top_vocabulary(tf: DataFrame, max_features: int = 100) -> list[str]:
+    """The ``max_features`` terms with the highest total count (ties by term), sorted.
+
+    A grouped count followed by a top-k: the result has at most
+    ``max_features`` rows, so it is brought to the driver as a literal list.
+    """
+    top = tf.groupBy("term").agg(F.sum("tf").alias("total")).orderBy(F.desc("total"), "term").limit(
+        max_features).collect()
+    return sorted(r["term"] for r in top)
+
+
+def tfidf_features(comments: DataFrame, max_features: int = 100, stop: list[str] | None = None,
+                   tf: DataFrame | None = None, vocabulary: list[str] | None = None) -> DataFrame:
     """TF-IDF of the ``max_features`` most frequent unigrams and bigrams per employee.
 
     Lower-cased text, accents kept, tokens of two or more word characters,
     stop words removed before forming bigrams. The vocabulary is a top-k by
-    total count (ties by term), so it is bounded by ``max_features`` and is
-    broadcast. Weight ``tf * (ln((1 + N) / (1 + df)) + 1)``, L2-normalised
-    per employee; rows with zero weight are omitted.
+    total count (ties by term), bounded by ``max_features``. Weight
+    ``tf * (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per employee; rows
+    with zero weight are omitted. ``tf`` and ``vocabulary`` may pass
+    :func:`document_terms` and :func:`top_vocabulary` results already computed.
     """
-    tf = document_terms(comments, stop)
+    tf = document_terms(comments, stop) if tf is None else tf
+    vocabulary = top_vocabulary(tf, max_features) if vocabulary is None else vocabulary
     n_docs = comments.select(F.countDistinct("employee_id")).scalar()
-    vocab = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df")).orderBy(
-        F.desc("total"), "term").limit(max_features)
-    w = tf.join(F.broadcast(vocab.select("term", "df")), "term").select(
+    in_vocab = tf.where(F.col("term").isin(*vocabulary)) if vocabulary else tf.limit(0)
+    df = in_vocab.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    w = in_vocab.join(F.broadcast(df), "term").select(
         "employee_id", "term",
         (F.col("tf") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0)).alias("w"))
     norms = w.groupBy("employee_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
@@ -135,13 +149,6 @@ def tfidf_features(comments: DataFrame, max_features: int = 100, stop: list[str]
         "employee_id", "term", (F.col("w") / F.col("_norm")).alias("weight")).where(F.col("weight") != 0)
 
 
-def tfidf_vocabulary(comments: DataFrame, max_features: int = 100, stop: list[str] | None = None) -> DataFrame:
-    """The selected vocabulary ``(term)`` of :func:`tfidf_features`."""
-    tf = document_terms(comments, stop)
-    return tf.groupBy("term").agg(F.sum("tf").alias("total")).orderBy(F.desc("total"), "term").limit(
-        max_features).select("term")
-
-
 def activity_features(scored: DataFrame) -> DataFrame:
     """Sample deviation of raw scores (0 for one comment), comment count, mean confidence."""
     return scored.groupBy("employee_id").agg(
@@ -193,7 +200,9 @@ def assemble_features(scored: DataFrame, comments: DataFrame, profile: DataFrame
     sent_long = sent.select("employee_id", F.explode(F.array(*[
         F.struct(F.concat(F.lit(m + "_"), F.col("field")).alias("feature"), F.col(m).cast("double").alias("value"))
         for m in MEASURES])).alias("x")).select("employee_id", "x.feature", "x.value")
-    tfidf = tfidf_features(comments, max_features, stop).select(
+    tf = document_terms(comments, stop).persist()
+    vocabulary = top_vocabulary(tf, max_features)
+    tfidf = tfidf_features(comments, max_features, stop, tf, vocabulary).select(
         "employee_id", F.concat(F.lit("tfidf_"), F.col("term")).alias("feature"), F.col("weight").alias("value"))
     act = activity_features(scored)
     act_long = act.select("employee_id", F.explode(F.array(*[
@@ -202,7 +211,7 @@ def assemble_features(scored: DataFrame, comments: DataFrame, profile: DataFrame
     onehot = one_hot_profile(profile)
     values = sent_long.unionByName(tfidf).unionByName(act_long).unionByName(onehot)
 
-    catalog = feature_catalog(comments, profile, max_features, stop)
+    catalog = feature_catalog(comments, profile, max_features, vocabulary)
     cat_array = catalog.select(F.array_sort(F.collect_list(F.struct("feature_ord", "feature")))).scalar()
     emps = scored.select("employee_id").unionByName(comments.select("employee_id")).unionByName(
         profile.select(F.col("id").alias("employee_id"))).distinct()
@@ -212,25 +221,24 @@ def assemble_features(scored: DataFrame, comments: DataFrame, profile: DataFrame
         "employee_id", "feature", "feature_ord", F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
-def feature_catalog(comments: DataFrame, profile: DataFrame, max_features: int = 100,
-                    stop: list[str] | None = None) -> DataFrame:
-    """``(feature, feature_ord)`` in assembly order (see :func:`assemble_features`)."""
+def feature_catalog(comments: DataFrame, profile: DataFrame, max_features: int, vocabulary: list[str]) -> DataFrame:
+    """``(feature, feature_ord)`` in assembly order (see :func:`assemble_features`).
+
+    Sentiment, text and activity names are known on the driver (the
+    vocabulary has at most ``max_features`` terms); the one-hot names are the
+    distinct profile levels.
+    """
     spark = comments.sparkSession
-    sent_names = sorted(f"{m}_{f}" for m in MEASURES for f in COMMENT_COLUMNS)
-    fixed = spark.createDataFrame([(n, 0, i) for i, n in enumerate(sent_names)], "feature string, grp int, k int")
-    vocab = tfidf_vocabulary(comments, max_features, stop).select(
-        F.concat(F.lit("tfidf_"), F.col("term")).alias("feature"), F.lit(1).alias("grp"))
-    n_vocab = vocab.select(F.count(F.lit(1))).scalar()
-    pads = spark.range(max_features).select(
-        F.concat(F.lit("tfidf_pad_"), F.col("id").cast("string")).alias("feature"), F.lit(2).alias("grp"),
-        F.col("id").cast("int").alias("k")).where(F.col("k") >= n_vocab)
-    act = spark.createDataFrame([(n, 3, i) for i, n in enumerate(ACTIVITY)], "feature string, grp int, k int")
-    onehot = one_hot_levels(profile).select("feature", F.lit(4).alias("grp"))
-    ranked_vocab = vocab.withColumn("k", F.lit(0))
-    ranked_onehot = onehot.withColumn("k", F.lit(0))
-    allf = fixed.unionByName(ranked_vocab).unionByName(pads).unionByName(act).unionByName(ranked_onehot)
-    # The catalog is a few hundred rows at most; one ordered window numbers it.
-    return allf.select("feature", (F.row_number().over(Window.orderBy("grp", "k", "feature")) - 1).alias("feature_ord"))
+    names = sorted(f"{m}_{f}" for m in MEASURES for f in COMMENT_COLUMNS)
+    names += [f"tfidf_{t}" for t in sorted(vocabulary)]
+    names += [f"tfidf_pad_{i}" for i in range(len(vocabulary), max_features)]
+    names += list(ACTIVITY)
+    fixed = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, feature_ord int")
+    onehot = one_hot_levels(profile).select("feature")
+    # The one-hot names are a few hundred rows at most; one ordered window numbers them.
+    ranked = onehot.select("feature", (F.row_number().over(Window.orderBy("feature")) - 1 + len(names))
+                           .cast("int").alias("feature_ord"))
+    return fixed.unionByName(ranked)
 
 
 def standardize_features(features: DataFrame) -> DataFrame:

@@ -359,7 +359,7 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
         orphans = tables[child].where(F.col(col).isNotNull()).join(
             tables[parent].select(F.col("id").alias(col)), col, "left_anti")
         parts.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-            F.lit(child).alias("table_name"), F.lit(f"fk:{col}").alias("rule"), "violations"))
+            F.lit(child).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"), "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -471,3 +471,28 @@ SELECT line_no, department_id, position_id, location_id, org_unit_id,
             WHEN location_id IS NULL THEN 'location' WHEN org_unit_id IS NULL THEN 'org_unit' END AS reject_reason
 FROM ids
 """
+
+
+def _validation_sql() -> str:
+    parts = []
+    for table, cols in NOT_NULL_RULES.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, 'not_null:{c}' AS rule, "
+                         f"COUNT(*) FILTER (WHERE {c} IS NULL) AS violations FROM {table}")
+        for c, lo, hi in RANGE_RULES.get(table, []):
+            parts.append(f"SELECT '{table}', 'range:{c}', COUNT(*) FILTER (WHERE {c} < {lo} OR {c} > {hi}) FROM {table}")
+    for table, groups in UNIQUE_RULES.items():
+        for keys in groups:
+            name = "unique:" + (keys[0] if len(keys) == 1 else "path")
+            k = ", ".join(keys)
+            present = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+            parts.append(f"SELECT '{table}', '{name}', COALESCE(SUM(n), 0) FROM "
+                         f"(SELECT COUNT(*) AS n FROM {table} WHERE {present} GROUP BY {k} HAVING COUNT(*) > 1)")
+    for child, col, parent in FK_RULES:
+        parts.append(f"SELECT '{child}', 'foreign_key:{col}', COUNT(*) FROM {child} c WHERE c.{col} IS NOT NULL "
+                     f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{col})")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Violations per table and rule of the stored survey tables.
+VALIDATE_TABLES_SQL = _validation_sql()

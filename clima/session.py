@@ -32,6 +32,13 @@ def work_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A local session is one machine, so a local folder is as shared as any.
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="clima-work-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return d.rstrip("/")
