@@ -53,3 +53,27 @@ def stddev_or_zero(c: Column) -> Column:
 def lead_columns(df: DataFrame, first: list[str]) -> DataFrame:
     """``df`` with the ``first`` columns in that order, followed by the remaining columns."""
     return df.select(*first, *[c for c in df.columns if c not in first])
+
+
+def number_in_order(df: DataFrame, order_col: str, name: str = "rn") -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ascending order of ``order_col`` (whose values are unique).
+
+    A window ordered over the whole table would run in one task. Instead the
+    rows are sorted by a distributed range sort, stored with their position
+    inside their sort partition, and numbered by that position plus the row
+    counts of all earlier partitions; only one count per partition reaches
+    the driver.
+    """
+    from clima.session import materialize
+
+    ordered = materialize(df.orderBy(order_col).withColumn("_pos", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright(F.col("_pos"), 33)
+    counts = sorted((r[0], r[1]) for r in ordered.groupBy(part.alias("p")).count().collect())
+    if not counts:
+        return ordered.drop("_pos").withColumn(name, F.lit(None).cast("long"))
+    offsets, total = [], 0
+    for p, n in counts:
+        offsets += [F.lit(p), F.lit(total)]
+        total += n
+    local = F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
+    return ordered.withColumn(name, (F.element_at(F.create_map(*offsets), part) + local + 1).cast("long")).drop("_pos")

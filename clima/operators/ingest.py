@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clima.functions.scores import coerce_score, parse_response_date, trim_space
-from clima.operators.common import bounded_broadcast, fresh_id, max_or_zero
+from clima.operators.common import bounded_broadcast, fresh_id, max_or_zero, number_in_order
 from clima.schema import DIMENSIONS, EMPLOYEE_COLUMNS, ORG_LEVELS, PROFILE_COLUMNS, QUESTIONS, SCORE_COLUMNS
 
 REJECT_ORDER = ["email", "date", "department", "position", "location", "org_unit", "employee"]
@@ -65,18 +65,17 @@ def extend_dimension(values: DataFrame, stored: DataFrame, keys: list[str]) -> D
     ``values`` has ``line_no`` and the key columns; ``stored`` has ``id`` and
     the key columns. New tuples are numbered after the stored maximum id, in
     order of the first line where each occurs. Matching is exact text. The
-    new tuples are distinct dimension values, a small set after the partial
-    aggregation, so numbering them with one ordered window is cheap. The
-    result is cached: it is small and every line is looked up in it.
+    new tuples are numbered by a distributed sort (:func:`number_in_order`),
+    so even a flood of junk values never lands in one task. The result is
+    cached: every line is looked up in it.
     """
     cond = None
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
     firsts = values.where(cond).groupBy(*keys).agg(F.min("line_no").alias("_first"))
     new = firsts.join(stored.select(*keys), keys, "left_anti")
-    numbered = new.select(
-        (F.row_number().over(Window.orderBy("_first")) + max_or_zero(stored, "id")).cast("long").alias("id"), *keys
-    )
+    numbered = number_in_order(new, "_first", "_rn").select(
+        (F.col("_rn") + max_or_zero(stored, "id")).cast("long").alias("id"), *keys)
     return stored.select("id", *keys).unionByName(numbered).cache()
 
 
