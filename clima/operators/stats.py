@@ -339,3 +339,47 @@ WITH w AS (
 )
 """ + "\nUNION ALL\n".join(
     f"SELECT department, '{c}' AS score, AVG({c}::DOUBLE) AS mean FROM w GROUP BY department" for c in SCORE_COLUMNS)
+
+_SURVEY_WIDE_SQL = """
+SELECT r.*, e.gender, e.generation, d.name AS department, p.title AS position, l.name AS location
+FROM feedback_responses r
+JOIN employees e ON r.employee_id = e.id
+JOIN departments d ON e.department_id = d.id
+JOIN positions p ON e.position_id = p.id
+JOIN locations l ON e.location_id = l.id
+JOIN organizational_units o ON e.org_unit_id = o.id
+"""
+
+# Counts and percents (half to even, one place) of gender, generation and location values.
+CATEGORY_FREQUENCIES_SQL = f"""
+WITH w AS ({_SURVEY_WIDE_SQL}),
+c AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS attribute, {a} AS value, COUNT(*) AS response_count FROM w WHERE {a} IS NOT NULL GROUP BY {a}"
+    for a in ("gender", "generation", "location")) + """)
+SELECT attribute, value, response_count,
+       ROUND_EVEN(100.0 * response_count / SUM(response_count) OVER (PARTITION BY attribute), 1)::DOUBLE AS pct
+FROM c
+"""
+
+# eNPS mean, deviation and count, mean clarity and permanence and row count per
+# department, location and generation (half to even, two places).
+GROUP_METRICS_SQL = f"""
+WITH w AS ({_SURVEY_WIDE_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{b}' AS group_by, {b} AS group_value, ROUND_EVEN(AVG(enps_score), 2)::DOUBLE AS enps_mean,
+       ROUND_EVEN(STDDEV_SAMP(enps_score), 2)::DOUBLE AS enps_std, COUNT(enps_score) AS enps_count,
+       ROUND_EVEN(AVG(career_clarity), 2)::DOUBLE AS career_clarity_mean,
+       ROUND_EVEN(AVG(permanence_expectation), 2)::DOUBLE AS permanence_mean, COUNT(*) AS row_count
+FROM w WHERE {b} IS NOT NULL GROUP BY {b}""" for b in ("department", "location", "generation"))
+
+# Eleven equal-width bins of eNPS over its observed range, the maximum in the last bin.
+SCORE_HISTOGRAM_SQL = """
+WITH v AS (SELECT enps_score::DOUBLE AS v FROM feedback_responses WHERE enps_score IS NOT NULL),
+s AS (SELECT MIN(v) AS lo, MAX(v) AS hi, (MAX(v) - MIN(v)) / 11.0 AS width FROM v),
+b AS (SELECT CASE WHEN s.hi = s.lo THEN 1
+                  ELSE LEAST(CAST(FLOOR((v.v - s.lo) / s.width) AS INTEGER) + 1, 11) END AS bin FROM v, s),
+c AS (SELECT bin, COUNT(*) AS n FROM b GROUP BY bin)
+SELECT g.bin::INTEGER AS bin, s.lo + (g.bin - 1) * s.width AS bin_start, s.lo + g.bin * s.width AS bin_end,
+       COALESCE(c.n, 0) AS value_count
+FROM (SELECT UNNEST(RANGE(1, 12)) AS bin) g CROSS JOIN s LEFT JOIN c ON c.bin = g.bin
+"""
