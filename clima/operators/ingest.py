@@ -495,3 +495,19 @@ def _validation_sql() -> str:
 
 # Violations per table and rule of the stored survey tables.
 VALIDATE_TABLES_SQL = _validation_sql()
+
+
+def _mapped_columns_sql() -> str:
+    mapped = [("line_no", "line_no"), ("source_file", "source_file")] + list(PROFILE_COLUMNS)
+    mapped += [(c, c) for c in ORG_LEVELS] + [("data_da_resposta", "response_date_text")]
+    for score_src, comment_src, score_dst, comment_dst in QUESTIONS:
+        mapped += [(score_src, score_dst), (comment_src, comment_dst)]
+    first = ["line_no", "name", "email", "corporate_email", "department", "position", "role", "location",
+             "company_tenure", "response_date_text", "enps_score", "enps_comment"]
+    by_dst = {dst: src for src, dst in mapped}
+    order = first + [dst for _, dst in mapped if dst not in first]
+    return ", ".join(f"{by_dst[d]} AS {d}" for d in order)
+
+
+# Export lines with model column names, every value as text, the phone dropped.
+MAP_SURVEY_COLUMNS_SQL = f"SELECT {_mapped_columns_sql()} FROM survey_export"

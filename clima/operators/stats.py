@@ -383,3 +383,35 @@ SELECT g.bin::INTEGER AS bin, s.lo + (g.bin - 1) * s.width AS bin_start, s.lo +
        COALESCE(c.n, 0) AS value_count
 FROM (SELECT UNNEST(RANGE(1, 12)) AS bin) g CROSS JOIN s LEFT JOIN c ON c.bin = g.bin
 """
+
+_TERTILE_BUCKETS_SQL = """
+WITH e AS (SELECT QUANTILE_CONT(enps_score::DOUBLE, [0.0, 1.0 / 3, 2.0 / 3, 1.0]) AS q
+           FROM feedback_responses WHERE enps_score IS NOT NULL),
+b AS (SELECT r.id AS response_id, r.enps_score,
+             CASE WHEN r.enps_score IS NULL THEN NULL WHEN r.enps_score <= e.q[2] THEN 'Low'
+                  WHEN r.enps_score <= e.q[3] THEN 'Medium' WHEN r.enps_score <= e.q[4] THEN 'High' END AS bucket
+      FROM feedback_responses r, e)
+"""
+
+# Low, Medium and High by linear tertile edges of eNPS, right-closed.
+QUANTILE_BUCKETS_SQL = _TERTILE_BUCKETS_SQL + "SELECT response_id, enps_score, bucket FROM b"
+
+# Zero-filled counts by generation and eNPS tertile bucket over the six-table join.
+CONTINGENCY_TABLE_SQL = _TERTILE_BUCKETS_SQL + f"""
+, w AS (SELECT x.generation, b.bucket FROM ({_SURVEY_WIDE_SQL}) x JOIN b ON b.response_id = x.id
+        WHERE x.generation IS NOT NULL AND b.bucket IS NOT NULL),
+c AS (SELECT generation, bucket, COUNT(*) AS n FROM w GROUP BY generation, bucket)
+SELECT g.generation, k.bucket, COALESCE(c.n, 0) AS response_count
+FROM (SELECT DISTINCT generation FROM w) g CROSS JOIN (SELECT DISTINCT bucket FROM w) k
+LEFT JOIN c ON c.generation = g.generation AND c.bucket = k.bucket
+"""
+
+# The five upper-triangle score pairs with the highest signed correlation.
+TOP_CORRELATIONS_SQL = f"""
+WITH m AS ({CORRELATION_MATRIX_SQL}),
+pos AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(SCORE_COLUMNS))}) t(score, i))
+SELECT ROW_NUMBER() OVER (ORDER BY m.r DESC, m.score_a, m.score_b)::INTEGER AS rank, m.score_a, m.score_b, m.r
+FROM m JOIN pos pa ON pa.score = m.score_a JOIN pos pb ON pb.score = m.score_b
+WHERE pa.i < pb.i AND m.r IS NOT NULL
+ORDER BY rank LIMIT 5
+"""
