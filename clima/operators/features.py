@@ -104,9 +104,11 @@ def previous_last_token(edges: DataFrame) -> DataFrame:
     """
     e = edges.withColumn("_blk", F.shiftright(F.col("response_id"), ORDER_BLOCK_BITS))
     keys = ["employee_id", "field_ord", "_blk"]
-    inside = e.withColumn("_prev", F.lag("last").over(Window.partitionBy(*keys).orderBy("response_id")))
-    blocks = e.groupBy(*keys).agg(F.max_by("last", "response_id").alias("_blast"))
-    blocks = blocks.select(*keys, F.lag("_blast").over(
+    # One shuffle serves both the in-block predecessor and each block's last row.
+    in_block = Window.partitionBy(*keys).orderBy("response_id")
+    inside = e.select("*", F.lag("last").over(in_block).alias("_prev"),
+                      F.lead("response_id").over(in_block).isNull().alias("_tail"))
+    blocks = inside.where("_tail").select(*keys, F.lag("last").over(
         Window.partitionBy("employee_id").orderBy("field_ord", "_blk")).alias("_before"))
     heads = inside.where(F.col("_prev").isNull()).join(blocks, keys).select(
         *edges.columns, F.col("_before").alias("prev_last"))
@@ -136,7 +138,8 @@ def tfidf_features(comments: DataFrame, max_features: int = 100, stop: list[str]
     with zero weight are omitted. ``tf`` and ``vocabulary`` may pass
     :func:`document_terms` and :func:`top_vocabulary` results already computed.
     """
-    tf = document_terms(comments, stop) if tf is None else tf
+    # The term counts feed both the vocabulary (an eager top-k) and the weights.
+    tf = document_terms(comments, stop).persist() if tf is None else tf
     vocabulary = top_vocabulary(tf, max_features) if vocabulary is None else vocabulary
     n_docs = comments.select(F.countDistinct("employee_id")).scalar()
     in_vocab = tf.where(F.col("term").isin(*vocabulary)) if vocabulary else tf.limit(0)
