@@ -6,6 +6,7 @@ Queries over "stored segments" use ``segment_assignments`` as labels;
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +25,13 @@ def _profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features_long(spark: SparkSession, root: str, scored: DataFrame | None = None) -> DataFrame:
-    """Assembled, unscaled long-form features of every employee, stored once per call.
+    """Assembled, unscaled long-form features of every employee, persisted for the jobs that reuse them.
 
     ``scored`` may pass a scored comment table the caller already stored.
     """
     scored = scored if scored is not None else scored_comments(spark, root)
-    return materialize(X.assemble_features(scored, comments(spark, root), _profile(spark, root)), "features")
+    return X.assemble_features(scored, comments(spark, root), _profile(spark, root)).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def standardized_long(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +42,7 @@ def segment_points(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """Standardised feature arrays of segmented employees, and their stored labels."""
     labels = read_segments(spark, root).select("employee_id", F.col("cluster").cast("int"))
     pts = X.feature_arrays(standardized_long(spark, root)).join(labels.select("employee_id"), "employee_id")
-    return materialize(pts, "points"), labels
+    return pts.persist(StorageLevel.MEMORY_AND_DISK), labels
 
 
 def sentiment_features(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +99,7 @@ def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_points(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(X.feature_arrays(standardized_long(spark, root)), "points")
+    return X.feature_arrays(standardized_long(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def kmeans_assign(spark: SparkSession, root: str, k: int = 9, n_init: int = 3, seed: int = 42) -> DataFrame:

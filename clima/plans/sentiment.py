@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +19,17 @@ def comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Every kept comment scored and labelled (the sentiment results table), as stored.
-
-    Scoring is the expensive step, so it runs once and is written to a fresh
-    folder under the work folder; summaries read the stored table. The write
-    also fences the long chain of scoring expressions off from filters and
-    projections above it, which the optimizer would otherwise substitute into.
+    """Every kept comment scored and labelled (the sentiment results table), persisted.
+
+    Scoring is the expensive step, so its result is persisted (memory, then
+    local disk): the first action computes it and every later job of the
+    session over the same tables reads the cached rows, the summaries, risk
+    and feature jobs alike. A lost executor's blocks are recomputed from
+    lineage. The cached table is also a leaf for the optimizer, which
+    otherwise substitutes the long chain of scoring expressions into filters
+    and projections above it.
     """
-    out = new_run_dir(spark, "sentiment") + "/sentiment_analysis.parquet"
-    S.score_comments(comments(spark, root)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return S.score_comments(comments(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def unpivot_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +70,9 @@ def phrase_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def score_comment_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Score every kept comment and store the results table; returns it as stored."""
-    return scored_comments(spark, root)
+    out = new_run_dir(spark, "sentiment") + "/sentiment_analysis.parquet"
+    scored_comments(spark, root).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def sentiment_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +122,7 @@ def run_sentiment_report(spark: SparkSession, root: str, out: str) -> dict[str,
     """
     paths = {"sentiment_analysis": f"{out}/sentiment_analysis.parquet",
              "sentiment_analysis_flat": f"{out}/sentiment_analysis_flat.parquet"}
-    S.score_comments(comments(spark, root)).write.mode("overwrite").parquet(paths["sentiment_analysis"])
+    scored_comments(spark, root).write.mode("overwrite").parquet(paths["sentiment_analysis"])
     scored = spark.read.parquet(paths["sentiment_analysis"])
     S.flatten_scored(scored).write.mode("overwrite").parquet(paths["sentiment_analysis_flat"])
     by_field = S.sentiment_by_field(scored)
