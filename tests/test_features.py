@@ -1,4 +1,7 @@
-"""Feature building: cross-comment bigrams, TF-IDF and standardisation."""
+"""Feature building: cross-comment bigrams, TF-IDF and standardisation.
+
+All comment texts and employees here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Lexicon sentiment: labels and the computed score, normalised score and confidence."""
+"""Lexicon sentiment: labels and the computed score, normalised score and confidence.
+
+All comment texts and employees here are made up for the tests.
+"""
 
 from __future__ import annotations
 

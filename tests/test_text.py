@@ -1,4 +1,7 @@
-"""Comment preparation: normalisation, n-grams, stop words, stems and negation marking."""
+"""Comment preparation: normalisation, n-grams, stop words, stems and negation marking.
+
+All comment texts and employees here are made up for the tests.
+"""
 
 from __future__ import annotations
 
