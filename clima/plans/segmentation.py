@@ -42,7 +42,7 @@ def segment_points(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """Standardised feature arrays of segmented employees, and their stored labels."""
     labels = read_segments(spark, root).select("employee_id", F.col("cluster").cast("int"))
     pts = X.feature_arrays(standardized_long(spark, root)).join(labels.select("employee_id"), "employee_id")
-    return pts.persist(StorageLevel.MEMORY_AND_DISK), labels
+    return materialize(pts, "points"), labels
 
 
 def sentiment_features(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,9 @@ def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_points(spark: SparkSession, root: str) -> DataFrame:
-    return X.feature_arrays(standardized_long(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written and read back: the clustering loops run many jobs over the points,
+    # and a short lineage keeps each job's planning cheap.
+    return materialize(X.feature_arrays(standardized_long(spark, root)), "points")
 
 
 def kmeans_assign(spark: SparkSession, root: str, k: int = 9, n_init: int = 3, seed: int = 42) -> DataFrame:
