@@ -77,3 +77,30 @@ def number_in_order(df: DataFrame, order_col: str, name: str = "rn") -> DataFram
         total += n
     local = F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
     return ordered.withColumn(name, (F.element_at(F.create_map(*offsets), part) + local + 1).cast("long")).drop("_pos")
+
+
+def total_before(df: DataFrame, order_col: str, value_col: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over all rows with a smaller ``order_col`` (unique values).
+
+    A running sum ordered over the whole table would run in one task. As in
+    :func:`number_in_order`, rows are range-sorted and stored with their sort
+    position; each partition's running sum is a window over that partition
+    alone, and the totals of earlier partitions (one row per partition, on the
+    driver) are added to it.
+    """
+    from pyspark.sql import Window
+
+    from clima.session import materialize
+
+    ordered = materialize(df.orderBy(order_col).withColumn("_pos", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright(F.col("_pos"), 33)
+    totals = sorted((r[0], r[1]) for r in ordered.groupBy(part.alias("p")).agg(F.sum(value_col)).collect())
+    if not totals:
+        return ordered.drop("_pos").withColumn(name, F.lit(None).cast("double"))
+    offsets, run = [], 0.0
+    for p, total in totals:
+        offsets += [F.lit(p), F.lit(float(run))]
+        run += float(total or 0)
+    within = F.sum(value_col).over(Window.partitionBy(part).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1))
+    return ordered.withColumn(name, F.element_at(F.create_map(*offsets), part) + F.coalesce(within, F.lit(0.0))).drop(
+        "_pos")

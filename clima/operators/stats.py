@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clima.functions.distributions import chi2_upper_tail, f_upper_tail, normal_two_sided
-from clima.operators.common import pct
+from clima.operators.common import pct, total_before
 from clima.schema import SCORE_COLUMNS
 
 FOREST_SCORES = ["career_clarity", "permanence_expectation", "position_interest", "manager_interaction",
@@ -200,8 +200,8 @@ def chi_square(table: DataFrame, row: str = "generation", col: str = "bucket") -
 def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
     """Mann-Whitney U between the two largest groups (ties by name); group 1 is the larger.
 
-    Ranks are mid-ranks computed from per-value counts: the running count of
-    smaller values plus half the tied block, over the distinct values only.
+    Ranks are mid-ranks computed from per-value counts: the count of smaller
+    values plus half the tied block, over the distinct values only.
     """
     d = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(
         F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
@@ -212,8 +212,8 @@ def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
     g2 = F.lit(names[1] if len(names) > 1 else None).cast("string")
     two = d.where(F.col("g").isin(*names)) if names else d.limit(0)
     per_v = two.groupBy("v").agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("g") == g1).alias("t1"))
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_v.select("t", "t1", (F.coalesce(F.sum("t").over(w), F.lit(0)) + (F.col("t") + 1) / 2.0).alias("mr"))
+    # Rows below each distinct value: a distributed running sum, not one ordered window.
+    ranked = total_before(per_v, "v", "t").select("t", "t1", (F.col("before") + (F.col("t") + 1) / 2.0).alias("mr"))
     agg = ranked.agg(F.sum(F.col("t1") * F.col("mr")).alias("r1"), F.sum("t1").alias("n1"),
                      F.sum("t").alias("nn"), F.sum(F.col("t") ** 3 - F.col("t")).alias("tie"))
     n1, nn = F.col("n1"), F.col("nn")
