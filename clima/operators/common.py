@@ -83,16 +83,16 @@ def total_before(df: DataFrame, order_col: str, value_col: str, name: str = "bef
     """Add ``name``: the sum of ``value_col`` over all rows with a smaller ``order_col`` (unique values).
 
     A running sum ordered over the whole table would run in one task. As in
-    :func:`number_in_order`, rows are range-sorted and stored with their sort
-    position; each partition's running sum is a window over that partition
-    alone, and the totals of earlier partitions (one row per partition, on the
-    driver) are added to it.
+    :func:`number_in_order`, rows are range-sorted and kept (persisted) with
+    their sort position; each partition's running sum is a window over that
+    partition alone, and the totals of earlier partitions (one row per
+    partition, on the driver) are added to it.
     """
+    from pyspark import StorageLevel
     from pyspark.sql import Window
 
-    from clima.session import materialize
-
-    ordered = materialize(df.orderBy(order_col).withColumn("_pos", F.monotonically_increasing_id()), "ordered")
+    ordered = df.orderBy(order_col).withColumn("_pos", F.monotonically_increasing_id()).persist(
+        StorageLevel.MEMORY_AND_DISK)
     part = F.shiftright(F.col("_pos"), 33)
     totals = sorted((r[0], r[1]) for r in ordered.groupBy(part.alias("p")).agg(F.sum(value_col)).collect())
     if not totals:
