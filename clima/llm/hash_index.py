@@ -18,14 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clima.llm.vectors import finite, keep_best, search_in_shards
+from clima.llm.vectors import BATCH, finite, rank_found, search_in_shards
 
 #: Rows on which rotations and the radius are fitted; all rows are indexed.
 SAMPLE_ROWS = 2048
 ROTATIONS = 2
 #: Share of the sample's true neighbours that the radius must hold.
 HELD = 0.97
-BITS = np.array([bin(i).count("1") for i in range(1 << 16)], np.uint8)
 
 
 def learn_rotation(sample: np.ndarray, seed: int, steps: int = 20) -> np.ndarray:
@@ -47,6 +46,12 @@ def encode(rows: np.ndarray, turns: list[np.ndarray]) -> np.ndarray:
     return np.ascontiguousarray(packed).view(np.uint16)
 
 
+def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Differing bits of each code in ``left`` and each in ``right``."""
+    wide = lambda codes: np.pad(codes, ((0, 0), (0, -codes.shape[1] % 4))).view(np.uint64)
+    return sum(np.bitwise_count(a[:, None] ^ b).astype(np.uint16) for a, b in zip(wide(left).T, wide(right).T))
+
+
 def fit_radius(sample: np.ndarray, turns: list[np.ndarray], k: int) -> int:
     """Bits within which the given share of the sample's ``k`` nearest rows lies. Neighbours in the whole table are
     at least as near as those in a sample."""
@@ -56,8 +61,7 @@ def fit_radius(sample: np.ndarray, turns: list[np.ndarray], k: int) -> int:
     scores = asked @ sample.T
     np.fill_diagonal(scores, -np.inf)
     near = np.argsort(-scores, axis=1)[:, :min(k, len(sample) - 1)]
-    apart = BITS[codes[near] ^ codes[:len(asked), None]].sum(axis=2, dtype=np.int64)
-    return int(np.quantile(apart, HELD))
+    return int(np.quantile(np.take_along_axis(hamming(codes[:len(asked)], codes), near, axis=1), HELD))
 
 
 class SubstringIndex:
@@ -67,13 +71,12 @@ class SubstringIndex:
         self.codes = codes
         self.buckets = [np.unique(column, return_inverse=True) for column in codes.T]
 
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Rows whose code differs from ``code`` in at most ``radius`` bits."""
-        found = np.zeros(len(self.codes), bool)
-        for (values, bucket), part in zip(self.buckets, code):
-            found |= (BITS[values ^ part] <= radius // len(code))[bucket]
-        rows = np.flatnonzero(found)
-        return rows[BITS[self.codes[rows] ^ code].sum(axis=1, dtype=np.int64) <= radius]
+    def within(self, asked: np.ndarray, radius: int) -> np.ndarray:
+        """For a batch of codes, which rows differ from each in at most ``radius`` bits: (row, query) flags."""
+        found = np.zeros((len(self.codes), len(asked)), bool)
+        for (values, bucket), part in zip(self.buckets, asked.T):
+            found |= (np.bitwise_count(values[:, None] ^ part) <= radius // asked.shape[1])[bucket]
+        return found & (hamming(self.codes, asked) <= radius)
 
 
 def _search(k: int, models: dict[int, tuple[list[np.ndarray], int]]):
@@ -81,16 +84,20 @@ def _search(k: int, models: dict[int, tuple[list[np.ndarray], int]]):
         size = rows.shape[1]
         turns, radius = models.get(size) or ([learn_rotation(rows[:0], i) for i in range(ROTATIONS)], size // 2)
         index, bits, out = SubstringIndex(encode(rows, turns)), size * len(turns), []
-        for query_id, query, code in zip(query_ids, queries, encode(queries, turns)):
-            wide = radius
-            while True:
-                near = index.within(code, wide)
-                near = near[ids[near] != query_id]
-                if len(near) >= k or wide >= bits:
-                    break
-                wide += max(4, bits // 16)
-            found, scores = keep_best(k, ids[near], rows[near] @ query)
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": found, "score": scores}))
+        codes = encode(queries, turns)
+        for at in range(0, len(queries), BATCH):
+            left, wide = np.arange(at, min(len(queries), at + BATCH)), radius
+            while len(left):
+                row, who = np.nonzero(index.within(codes[left], wide))
+                other = ids[row] != query_ids[left[who]]
+                row, who = row[other], who[other]
+                enough = (np.bincount(who, minlength=len(left)) >= k) | (wide >= bits)
+                row, who = row[enough[who]], left[who[enough[who]]]
+                hit, place = np.unique(row, return_inverse=True)
+                scores = (rows[hit] @ queries[at:at + BATCH].T)[place, who - at]
+                who, found, scores = rank_found(who, ids[row], scores, k)
+                out.append(pd.DataFrame({"query_id": query_ids[who], "vec_id": found, "score": scores}))
+                left, wide = left[~enough], wide + max(4, bits // 16)
         return pd.concat(out)
     return search
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clima.llm.vectors import finite, keep_best, search_in_shards
+from clima.llm.vectors import BATCH, finite, rank_found, search_in_shards
 
 LEAF_ROWS = 256
 FANOUT = 16
@@ -29,111 +29,121 @@ FANOUT = 16
 
 @dataclass
 class Page:
-    """A page of the tree: entries are vectors (``children`` is None) or pages below."""
+    """A page of the tree. Its entries are the vectors of one stretch of rows, or, above the leaves, pages."""
 
-    rows: np.ndarray  # positions of the entries' vectors
+    rows: slice  # everything below this page, in the tree's order
     to_parent: np.ndarray  # distance of each entry to the page's own routing vector
-    radius: np.ndarray  # covering radius of each entry; 0 for a vector
-    children: list[Page] | None
+    routing: np.ndarray | None = None  # routing vectors of the pages below
+    radius: np.ndarray | None = None  # their covering radii
+    children: list[Page] | None = None
 
 
-class MetricTree:
-    """An M-tree over the rows of ``points``."""
+def _distance(rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(rows - point).sum(axis=1))
 
-    def __init__(self, points: np.ndarray, leaf_rows: int = LEAF_ROWS, fanout: int = FANOUT):
-        self.points, self.leaf_rows, self.fanout = points, leaf_rows, fanout
-        self.root = self._page(np.arange(len(points)), None)
 
-    def _distance(self, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.square(self.points[rows] - point).sum(axis=1))
+class InnerProductTree:
+    """An M-tree over ``rows``, ordered by inner product. ``ids`` break ties."""
 
-    def _page(self, rows: np.ndarray, parent: int | None) -> Page:
-        to_parent = self._distance(rows, self.points[parent]) if parent is not None else np.zeros(len(rows))
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, leaf_rows: int = LEAF_ROWS, fanout: int = FANOUT):
+        lengths = np.square(rows.astype(float)).sum(axis=1)
+        self.longest = float(lengths.max())
+        self.leaf_rows, self.fanout = leaf_rows, fanout
+        self.order: list[np.ndarray] = []  # rows of the leaves, page after page
+        self.placed = 0
+        points = np.column_stack([rows, np.sqrt(self.longest - lengths)])
+        self.root = self._page(points, np.arange(len(rows)), points[0])
+        order = np.concatenate(self.order)
+        self.ids, self.rows = ids[order], rows[order]
+
+    def _page(self, points: np.ndarray, rows: np.ndarray, parent: np.ndarray) -> Page:
+        start = self.placed
         if len(rows) <= self.leaf_rows:
-            return Page(rows, to_parent, np.zeros(len(rows)), None)
-        # Routing vectors: each next one lies farthest from those before it.
-        routing, owner = [int(rows[0])], np.zeros(len(rows), np.int64)
-        near = self._distance(rows, self.points[routing[0]])
-        while len(routing) < min(self.fanout, -(-len(rows) // (self.leaf_rows // 2))) and near.max() > 0:
-            routing.append(int(rows[near.argmax()]))
-            distance = self._distance(rows, self.points[routing[-1]])
-            owner[distance < near] = len(routing) - 1
-            near = np.minimum(near, distance)
-        if len(routing) == 1:  # copies of one vector: any cut is as good
-            parts = [rows[i:i + self.leaf_rows] for i in range(0, len(rows), self.leaf_rows)]
-            if len(parts) > self.fanout:
-                parts = np.array_split(rows, self.fanout)
-            routing = [int(p[0]) for p in parts]
+            self.order.append(rows)
+            self.placed += len(rows)
+            return Page(slice(start, self.placed), _distance(points[rows], parent))
+        # Routing vectors: different rows at even steps through the page; each entry goes to the nearest.
+        own = points[rows]
+        count = min(self.fanout, -(-2 * len(rows) // self.leaf_rows))
+        spread = np.linspace(0, len(rows) - 1, count).astype(np.int64)
+        heads = [int(i) for i in spread[np.sort(np.unique(own[spread], axis=0, return_index=True)[1])]]
+        if len(heads) == 1 and (apart := _distance(own, own[0])).max() > 0:
+            heads.append(int(apart.argmax()))
+        owner = np.stack([_distance(own, own[h]) for h in heads]).argmin(axis=0)
+        if len(heads) == 1:  # copies of one vector: any cut is as good
+            parts = np.array_split(np.arange(len(rows)), min(self.fanout, -(-len(rows) // self.leaf_rows)))
+            heads = [int(p[0]) for p in parts]
         else:
-            parts = [rows[owner == i] for i in range(len(routing))]
-        heads = np.array(routing)
-        radius = np.array([self._distance(p, self.points[r]).max() for p, r in zip(parts, routing)])
-        above = self._distance(heads, self.points[parent]) if parent is not None else np.zeros(len(heads))
-        return Page(heads, above, radius, [self._page(p, r) for p, r in zip(parts, routing)])
-
-    def best(self, query: np.ndarray, k: int, score, barred: np.ndarray, ids: np.ndarray,
-             slack: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` nearest rows. ``score(rows)`` gives their exact scores."""
-        top_ids, top, limit = ids[:0], None, np.inf
-        queue, order = [(0.0, 0, self.root, None)], 0
+            parts = [np.flatnonzero(owner == i) for i in range(len(heads))]
+        radius = np.array([_distance(own[p], own[h]).max() for p, h in zip(parts, heads)])
+        children = [self._page(points, rows[p], own[h]) for p, h in zip(parts, heads)]
+        return Page(slice(start, self.placed), _distance(own[heads], parent), own[heads], radius, children)
+
+    def best(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a batch of queries, the ``k`` rows each with the largest inner product, without rows of its own id.
+
+        The batch walks the tree together; at every page only the queries that it can still serve go on. Returns
+        (position of the query, id, score), best first, ties to the smaller id.
+        """
+        points = np.column_stack([queries.astype(float), np.zeros(len(queries))])
+        length = np.square(points).sum(axis=1)
+        slack = 1e-6 * (1.0 + np.sqrt(self.longest) + np.sqrt(length))
+        limit = np.full(len(queries), np.inf)  # farthest distance that still counts, per query
+        top = np.full((len(queries), k), -np.inf)  # best scores so far, unordered
+        own_row = np.flatnonzero(np.isin(self.ids, query_ids))
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        everyone = np.arange(len(queries))
+        queue, pushed = [(0.0, 0, self.root, everyone, np.zeros(len(queries)), None)], 0
         while queue:
-            bound, _, page, from_parent = heapq.heappop(queue)
-            if bound > limit:
-                break
-            rows, radius, below = page.rows, page.radius, page.children
-            open_ = np.arange(len(rows))
-            if from_parent is not None and limit < np.inf:
-                open_ = np.flatnonzero(np.abs(from_parent - page.to_parent) - radius <= limit)
-                rows, radius = rows[open_], radius[open_]
-            if below is None:
-                rows = rows[~barred[rows]]
-                if not len(rows):
-                    continue
-                values = score(rows)
-                if top is not None and len(top) == k:
-                    good = values >= top[-1]
-                    rows, values = rows[good], values[good]
-                    if not len(rows):
-                        continue
-                top_ids, top = keep_best(k, np.concatenate([top_ids, ids[rows]]),
-                                         values if top is None else np.concatenate([top, values]))
-                if len(top) == k:
-                    limit = self.reach(query, top[-1]) + slack
+            _, _, page, asks, nearest, from_parent = heapq.heappop(queue)
+            going = nearest <= limit[asks]
+            asks = asks[going]
+            if not len(asks):
                 continue
-            distance = self._distance(rows, query)
-            for i, d, r in zip(open_, distance, radius):
-                if d - r <= limit:
-                    order += 1
-                    heapq.heappush(queue, (max(0.0, d - r), order, below[i], d))
-        return top_ids, top if top is not None else np.zeros(0)
-
-    def reach(self, query: np.ndarray, score: float) -> float:
-        """The distance at which a row has this inner product with ``query``."""
-        return float(np.sqrt(max(0.0, np.square(query).sum() + self.length2 - 2.0 * float(score))))
-
-    @classmethod
-    def for_inner_product(cls, rows: np.ndarray) -> MetricTree:
-        """A tree in which nearer means a larger inner product."""
-        lengths = np.square(rows.astype(float)).sum(axis=1)
-        longest = lengths.max()
-        tree = cls(np.column_stack([rows, np.sqrt(longest - lengths)]))
-        tree.length2 = longest
-        return tree
+            possible = np.ones((len(asks), len(page.to_parent)), bool)
+            if from_parent is not None:  # what stored distances alone rule out
+                reach = limit[asks][:, None] + (0.0 if page.children is None else page.radius)
+                possible = np.abs(from_parent[going][:, None] - page.to_parent) <= reach
+            if page.children is not None:
+                for i in np.flatnonzero(possible.any(axis=0)):
+                    some = asks[possible[:, i]]
+                    distance = _distance(points[some], page.routing[i])
+                    bound = np.maximum(0.0, distance - page.radius[i])
+                    pushed += 1
+                    heapq.heappush(queue, (bound.min(), pushed, page.children[i], some, bound, distance))
+                continue
+            at = page.rows.start + np.flatnonzero(possible.any(axis=0))
+            if not len(at):
+                continue
+            scores = (queries[asks] @ self.rows[at].T).astype(self.rows.dtype)
+            good = scores >= np.where(np.isinf(top[asks].min(axis=1)), scores.min(), top[asks].min(axis=1))[:, None]
+            for row in own_row[(own_row >= at[0]) & (own_row <= at[-1])]:
+                good[np.ix_(query_ids[asks] == self.ids[row], at == row)] = False
+            if not good.any():
+                continue
+            better = np.flatnonzero(good.any(axis=1))
+            who, what = np.nonzero(good)
+            found.append((asks[who], self.ids[at[what]], scores[who, what]))
+            merged = np.concatenate([top[asks[better]], np.where(good[better], scores[better], -np.inf)], axis=1)
+            top[asks[better]] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
+            worst = top[asks[better]].min(axis=1)
+            room = np.sqrt(np.maximum(0.0, length[asks[better]] + self.longest - 2.0 * worst))
+            limit[asks[better]] = room + slack[asks[better]]
+        if not found:
+            return everyone[:0], self.ids[:0], self.rows[:0, 0]
+        return rank_found(*(np.concatenate(x) for x in zip(*found)), k)
 
 
 def _search(k: int):
     def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> pd.DataFrame:
-        tree = MetricTree.for_inner_product(rows)
         # Sums of products stay exact in doubles below 2^53; beyond, integers are used.
         exact = float(np.abs(rows).max()) * float(np.abs(queries).max()) * rows.shape[1] < 2.0 ** 53
-        values = rows.astype(float) if exact else rows
-        slack = 1e-6 * (1.0 + np.sqrt(tree.length2) + np.sqrt(np.square(queries.astype(float)).sum(axis=1).max()))
-        out = []
-        for query_id, query in zip(query_ids, queries):
-            own = query.astype(values.dtype)
-            found, scores = tree.best(np.append(query.astype(float), 0.0), k, lambda at: values[at] @ own,
-                                      ids == query_id, ids, slack)
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": found, "score": scores.astype(np.int64)}))
+        kind = float if exact else np.int64
+        tree, out = InnerProductTree(ids, rows.astype(kind)), []
+        for at in range(0, len(queries), BATCH):
+            who, found, scores = tree.best(queries[at:at + BATCH].astype(kind), query_ids[at:at + BATCH], k)
+            out.append(pd.DataFrame({"query_id": query_ids[at:at + BATCH][who], "vec_id": found,
+                                     "score": scores.astype(np.int64)}))
         return pd.concat(out)
     return search
 

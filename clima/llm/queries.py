@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clima.llm import hash_index, metric_tree, token_count, url_filter
+from clima.llm import hash_index, metric_tree, simhash, token_count, url_filter
 
 SITE_RULES = [
     url_filter.site_rule("org", "/", True),
@@ -44,3 +44,8 @@ def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def hashed_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows that multi-index hashing finds for every twentieth vector."""
     return hash_index.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: SimHash over three-word shingles, at most 3 differing bits."""
+    return simhash.near_duplicate_groups(table(spark, folder, "documents"), 3, 3)

@@ -14,10 +14,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
 #: Small tables are still dealt into this many shards, to keep a cluster's cores busy.
-LEAST_SHARDS = 32
+LEAST_SHARDS = 12
+#: Queries that search a shard together.
+BATCH = 256
 
 
 def finite(vector: Column) -> Column:
@@ -58,10 +60,10 @@ def search_in_shards(vectors: DataFrame, is_query: Column, k: int,
         "query_id", "rank", "vec_id", "score")
 
 
-def keep_best(k: int, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores with their ids, ties to the smaller id."""
-    if len(scores) > k:
-        near = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-        ids, scores = ids[near], scores[near]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
+def rank_found(who: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` highest scores of each query in ``who``, best first, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, who))
+    who, ids, scores = who[order], ids[order], scores[order]
+    starts = np.flatnonzero(np.r_[True, who[1:] != who[:-1]])
+    place = np.arange(len(who)) - np.repeat(starts, np.diff(np.r_[starts, len(who)]))
+    return who[place < k], ids[place < k], scores[place < k]
