@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clima.llm import hash_index, metric_tree, simhash, token_count, url_filter
+from clima.llm import hash_index, metric_tree, repeats, simhash, token_count, toxicity, url_filter
 
 SITE_RULES = [
     url_filter.site_rule("org", "/", True),
@@ -49,3 +49,13 @@ def hashed_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: SimHash over three-word shingles, at most 3 differing bits."""
     return simhash.near_duplicate_groups(table(spark, folder, "documents"), 3, 3)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
+    return repeats.remove_repeats(table(spark, folder, "documents"), 100).drop("kept")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, by a model trained on the labelled ones."""
+    return toxicity.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
