@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clima.llm import hash_index, metric_tree, repeats, simhash, token_count, toxicity, url_filter
+from clima.llm import hash_index, metric_tree, mixing, pieces, repeats, simhash, token_count, toxicity, url_filter, wrappers
 
 SITE_RULES = [
     url_filter.site_rule("org", "/", True),
@@ -19,11 +19,19 @@ SITE_RULES = [
 #: Hosts of betting and tracking sites, blocked where no site rule decides.
 SPAM_GLOBS = ["*.casino-", "*.free-bets.", "*.ads-track."]
 
+#: Shares of all tokens by language and quality grade.
+MIX = {"en-good": 0.52, "de-good": 0.14, "fr-good": 0.14, "es-good": 0.11,
+       "en-poor": 0.06, "de-poor": 0.01, "fr-poor": 0.01, "es-poor": 0.01}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the site rules for every page URL."""
     return url_filter.judge_urls(table(spark, folder, "pages").select("page_id", "url"), SITE_RULES, SPAM_GLOBS).drop(
@@ -59,3 +67,25 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, by a model trained on the labelled ones."""
     return toxicity.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def graded_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Language and quality grade of every labelled document."""
+    grade = F.when(F.col("quality") == 1, "-good").when(F.col("quality") == 0, "-poor")
+    return table(spark, folder, "labels").join(table(spark, folder, "documents").select("doc_id", "lang"), "doc_id").select(
+        "doc_id", F.concat("lang", grade).alias("domain"))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document should appear for languages and quality grades to reach their target shares."""
+    return mixing.mix_to_targets(table(spark, folder, "documents"), graded_domains(spark, folder), MIX)
+
+
+def sample_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """One sampled segmentation of every document, seeded by its id."""
+    return pieces.encode_pieces(table(spark, folder, "documents"), piece_model())
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.extract_main_text(table(spark, folder, "pages"))
