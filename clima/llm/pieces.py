@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from clima.llm.phrases import mix
 
 SPACE = "▁"
-#: Characters of text that are cut together.
-TOGETHER = 2_500_000
+#: Characters of text that are cut together, and words whose lattices are built together.
+TOGETHER, WORDS = 2_000_000, 10_000
 PRIME, ODD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 _open: dict[tuple[str, float], PieceLattice] = {}
@@ -63,6 +63,18 @@ class PieceLattice:
             code = (code * int(PRIME) + ord(letter) + 1) & (1 << 64) - 1
         return code
 
+    def lattices(self, words: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """:meth:`lattice` of any number of words, built a few at a time and kept in small types."""
+        firsts, rest, edges = [], [], 0
+        for at in range(0, len(words), WORDS):
+            if not any(words[at:at + WORDS]):
+                continue
+            first, size, piece, upto = self.lattice(words[at:at + WORDS])
+            firsts.append(first[:-1] + edges)
+            edges += first[-1]
+            rest.append((size.astype(np.uint8), piece, upto.astype(np.float32)))
+        return np.concatenate(firsts), *(np.concatenate(x) for x in zip(*rest))
+
     def lattice(self, words: Sequence[str]) -> tuple[np.ndarray, ...]:
         """Edges of all words' lattices, grouped by the position where they end, likeliest first.
 
@@ -117,7 +129,7 @@ class PieceLattice:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         if not sizes.sum():
             return [np.zeros(0, np.int32) for _ in texts]
-        first, length, piece, upto = self.lattice(words)
+        first, length, piece, upto = self.lattices(words)
         counts = np.fromiter(map(len, rows), np.int64, len(rows))
         word = np.concatenate([np.array(r, np.int64) for r in rows])
         within = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
