@@ -7,6 +7,7 @@ this package.
 
 from __future__ import annotations
 
+import re
 import sys
 
 import pandas as pd
@@ -15,43 +16,29 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def negation_walk(words, stems, negatable, stop) -> list:
-    """Rewrite one comment's words into final tokens in one left-to-right pass.
+#: One letter for each word that takes part in a rule; every other word is ``w``.
+ROLES = {"nao": "n", "e": "e", "esta": "t", "sinto": "s", "falta": "f"}
+#: Rules over a comment's letters, in which capitals are words that can be negated: a negator reaches the next such
+#: word, and a following "nao esta" or "e esta" one more; then the fused pair; then any single word.
+RULES = re.compile("[nN](?:[^A-Z]*([A-Z])(?:[nNeE][tT][^A-Z]*([A-Z]))?)?|([sS][fF])|.")
 
-    A negator (``nao``) negates the first negatable word anywhere after it,
-    emitting ``NOT_<stem>`` and dropping the words between; with no negatable
-    word after it the negator alone is dropped. Straight after a negation,
-    ``nao esta`` or ``e esta`` followed by at least one word starts one more
-    search; if it finds nothing the walk resumes with nothing consumed.
-    ``sinto falta`` becomes ``sinto_falta``; other stop words are dropped and
-    the remaining words are replaced by their stems.
+
+def rewrite_negations(words, stems, negatable, stop) -> list:
+    """One comment's words as final tokens: stems, ``NOT_<stem>`` for negated words, and ``sinto_falta``.
+
+    Words between a negator and the word it negates are dropped, as are a negator that negates nothing and other
+    stop words.
     """
-    n = len(words)
-    nxt = [-1] * (n + 1)
-    for k in range(n - 1, -1, -1):
-        nxt[k] = k if negatable[k] else nxt[k + 1]
+    line = "".join(ROLES.get(w, "w").upper() if can else ROLES.get(w, "w") for w, can in zip(words, negatable))
     out = []
-    i = 0
-    while i < n:
-        w = words[i]
-        if w in ("nao", "não"):
-            j = nxt[i + 1]
-            if j >= 0:
-                out.append("NOT_" + stems[j])
-                i = j + 1
-                if i + 2 < n and words[i] in ("nao", "não", "e") and words[i + 1] in ("esta", "está"):
-                    j2 = nxt[i + 2]
-                    if j2 >= 0:
-                        out.append("NOT_" + stems[j2])
-                        i = j2 + 1
-                continue
-        elif w == "sinto" and i + 1 < n and words[i + 1] == "falta":
+    for rule in RULES.finditer(line):
+        at = rule.start()
+        if line[at] in "nN":
+            out += ["NOT_" + stems[rule.start(group)] for group in (1, 2) if rule[group]]
+        elif rule[3]:
             out.append("sinto_falta")
-            i += 2
-            continue
-        elif not stop[i]:
-            out.append(stems[i])
-        i += 1
+        elif not stop[at]:
+            out.append(stems[at])
     return out
 
 
@@ -83,7 +70,7 @@ def token_rewriter(stem, negatable_words, skip_words, negatable_stems, stop_word
         negatable = [w not in skip_words and (w in negatable_words or s in negatable_stems or "satisf" in s)
                      for w, s in zip(words, stems)]
         stop = [w in stop_words for w in words]
-        return negation_walk(words, stems, negatable, stop)
+        return rewrite_negations(words, stems, negatable, stop)
 
     def batch(words: pd.Series) -> pd.Series:
         return pd.Series([one(w) for w in words])

@@ -54,5 +54,7 @@ def parse_response_date(c: Column, formats: list | None = None) -> Column:
             part["y"], part["m"], part["d"],
             part.get("H", F.lit(0)), part.get("M", F.lit(0)), part.get("S", F.lit(0)).cast("decimal(16,6)"),
         )
-        parsed.append(F.when(t.rlike(pattern), ts))
+        # Spark reads second 60 as the next minute; a date text that says 60 is not valid.
+        valid = t.rlike(pattern) & (part["S"] < 60 if "S" in part else F.lit(True))
+        parsed.append(F.when(valid, ts))
     return F.coalesce(*parsed)

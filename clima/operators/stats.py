@@ -219,9 +219,8 @@ def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
     n1, nn = F.col("n1"), F.col("nn")
     n2 = nn - n1
     u1 = F.col("r1") - n1 * (n1 + 1) / 2.0
-    u2 = n1 * n2 - u1
     sigma = F.sqrt(n1 * n2 / 12.0 * ((nn + 1) - F.col("tie") / (nn * (nn - 1))))
-    z = (F.greatest(u1, u2) - n1 * n2 / 2.0 - 0.5) / sigma
+    z = F.greatest(F.abs(u1 - n1 * n2 / 2.0) - 0.5, F.lit(0.0)) / sigma
     p = F.least(F.lit(1.0), normal_two_sided(z))
     return agg.select(g1.alias("group_1"), g2.alias("group_2"), n1.cast("long").alias("n1"),
                       n2.cast("long").alias("n2"), u1.alias("u_statistic"),

@@ -121,8 +121,7 @@ def forest_importance(spark: SparkSession, root: str) -> DataFrame:
     return ops.forest_importance(spark, model, names)
 
 
-def score_segments(spark: SparkSession, root: str, ks=range(2, 7), seed: int = 42,
-                   sample_size: int = 5000) -> DataFrame:
+def score_segments(spark: SparkSession, root: str, ks=range(2, 7), seed: int = 42) -> DataFrame:
     """Segments of responses on five standardised scores, k chosen by silhouette.
 
     Returns raw score means per segment (half-even, 2 places) with its size
@@ -135,7 +134,7 @@ def score_segments(spark: SparkSession, root: str, ks=range(2, 7), seed: int = 4
         F.struct(F.lit(i).alias("feature_ord"), F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
         for i, c in enumerate(cols)])).alias("x")).select("employee_id", "x.*")
     points = X.feature_arrays(X.standardize_features(long)).cache()
-    metrics, labels = K.select_k(points, ks, seed=seed, n_init=1, sample_size=sample_size)
+    metrics, labels = K.select_k(points, ks, seed=seed, n_init=10)
     k = metrics.where("chosen").select("k").first()["k"]
     seg = rows.join(labels, "employee_id").groupBy("cluster").agg(
         F.count(F.lit(1)).alias("responses"), *[F.bround(F.avg(c), 2).alias(c) for c in cols])

@@ -104,14 +104,14 @@ def _all_points(spark: SparkSession, root: str) -> DataFrame:
     return materialize(X.feature_arrays(standardized_long(spark, root)), "points")
 
 
-def kmeans_assign(spark: SparkSession, root: str, k: int = 9, n_init: int = 3, seed: int = 42) -> DataFrame:
+def kmeans_assign(spark: SparkSession, root: str, k: int = 9, n_init: int = 10, seed: int = 42) -> DataFrame:
     """k-means segments of all employees, best of seeded starts."""
     return K.kmeans_assign(_all_points(spark, root), k, seed, n_init)
 
 
-def select_k(spark: SparkSession, root: str, ks=range(2, 11), n_init: int = 2, sample_size: int = 2000) -> DataFrame:
+def select_k(spark: SparkSession, root: str, ks=range(2, 11), n_init: int = 10) -> DataFrame:
     """Quality metrics per k from 2 to 10 and which k wins by silhouette."""
-    metrics, _ = K.select_k(_all_points(spark, root), ks, n_init=n_init, sample_size=sample_size)
+    metrics, _ = K.select_k(_all_points(spark, root), ks, n_init=n_init)
     return metrics
 
 
@@ -205,8 +205,7 @@ def build_personas(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(p.schema).json(out).orderBy("cluster")
 
 
-def run_segmentation(spark: SparkSession, root: str, out: str, ks=range(2, 11), n_init: int = 2,
-                     sample_size: int = 2000) -> dict[str, str]:
+def run_segmentation(spark: SparkSession, root: str, out: str, ks=range(2, 11), n_init: int = 10) -> dict[str, str]:
     """Whole segmentation: features, scaling, k sweep, risk, personas and exports.
 
     The standardised features and the chosen labels are written before the
@@ -220,7 +219,7 @@ def run_segmentation(spark: SparkSession, root: str, out: str, ks=range(2, 11),
     X.standardize_features(features).write.mode("overwrite").parquet(paths["features"])
     z = spark.read.parquet(paths["features"])
     points = materialize(X.feature_arrays(z), "points").cache()
-    metrics, labels = K.select_k(points, ks, n_init=n_init, sample_size=sample_size)
+    metrics, labels = K.select_k(points, ks, n_init=n_init)
     metrics.write.mode("overwrite").parquet(paths["metrics"])
     labels.write.mode("overwrite").parquet(paths["labels"])
     labels = spark.read.parquet(paths["labels"])

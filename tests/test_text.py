@@ -1,6 +1,6 @@
 """Comment preparation: normalisation, n-grams, stop words, stems and negation marking.
 
-All comment texts and employees here are made up for the tests.
+The comments are invented for these tests.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ def _by_id(df, col):
 
 
 def test_normalize_strips_accents_case_and_punctuation(spark):
-    texts = ["açúcar café", "Olá, MUNDO!", "", None, "bem-estar  e  tudo\t😀 ok", "Ação  ﬁnal"]
+    texts = ["pão de maçã", "Chão: MOLHADO!", "", None, "guarda-chuva  e  bota\t😀 ok", "Lição  ﬁnal"]
     out = _by_id(C.with_normalized(_comments(spark, texts)), "normalized_text")
-    assert out[:4] == ["acucar cafe", "ola mundo", "", ""]
-    assert out[4] == "bemestar e tudo ok"
-    assert out[5] == "acao final"
+    assert out[:4] == ["pao de maca", "chao molhado", "", ""]
+    assert out[4] == "guardachuva e bota ok"
+    assert out[5] == "licao final"
 
 
 def test_normalize_is_idempotent(spark):
@@ -43,9 +43,9 @@ def test_normalize_is_idempotent(spark):
 
 
 def test_ngrams(spark):
-    df = C.comment_ngrams(C.with_normalized(_comments(spark, ["texto curto", "", "a b c d"])))
+    df = C.comment_ngrams(C.with_normalized(_comments(spark, ["porta verde", "", "a b c d"])))
     rows = {r["response_id"]: r for r in df.collect()}
-    assert rows[0]["bigrams"] == ["texto curto"] and rows[0]["trigrams"] == []
+    assert rows[0]["bigrams"] == ["porta verde"] and rows[0]["trigrams"] == []
     assert rows[1]["bigrams"] == [] and rows[1]["trigrams"] == []
     assert rows[2]["bigrams"] == ["a b", "b c", "c d"] and rows[2]["trigrams"] == ["a b c", "b c d"]
 
@@ -76,14 +76,13 @@ def test_spark_stems_match_python_stems(spark):
 
 
 @pytest.mark.parametrize("text,tokens", [
-    ("O ambiente de trabalho é excelente", ["ambi", "trabalh", "excel"]),
-    ("Não estou satisfeito com o trabalho", ["NOT_satisfeit", "trabalh"]),
-    ("Sinto falta de feedback", ["sinto_falta", "feedback"]),
-    ("Não é bom e não está satisfatório", ["NOT_bom", "NOT_satisfatori"]),
-    ("não quero isso", ["NOT_quer"]),
-    ("muito bom trabalho", ["muit", "bom", "trabalh"]),
-    ("o a os as de da do", []),
-    ("mais menos pouco", ["mais", "menos", "pouc"]),
+    ("O refeitório novo ficou excelente", ["refeitori", "nov", "fic", "excel"]),
+    ("não gostei da cor, quero outra", ["NOT_gost", "cor", "quer", "outr"]),
+    ("Não vi nada bom e não está excelente", ["NOT_bom", "excel"]),
+    ("Não fiquei feliz na filial", ["fiq", "feliz", "fil"]),
+    ("Sinto falta de sol na sala", ["sinto_falta", "sol", "sal"]),
+    ("não acho bom e está longe de bom, azul", ["NOT_bom", "NOT_bom", "azul"]),
+    ("e o da os", []),
     ("", []),
 ])
 def test_negation_marking(spark, text, tokens):
@@ -92,7 +91,7 @@ def test_negation_marking(spark, text, tokens):
 
 
 def test_phrase_overlaps_all_count(spark):
-    texts = ["mas poderia melhorar", "sinto falta de apoio", "", "Mas pode melhorar, mas poderia!"]
+    texts = ["cedo, mas poderia ser antes", "sinto falta de sol", "", "Mas pode melhorar, mas poderia!"]
     df = C.phrase_scores(C.with_normalized(_comments(spark, texts)))
     rows = {r["response_id"]: (r["phrase_score"], r["mod_score"]) for r in df.collect()}
     # 'mas poderia' also contains 'mas pode'; 'pode melhorar' is not a substring of it.
@@ -103,7 +102,7 @@ def test_phrase_overlaps_all_count(spark):
 
 
 def test_scoring_is_partition_invariant(spark):
-    texts = ["Excelente ambiente", "Não estou satisfeito", "Trabalho normal", None, "muito ruim"] * 4
+    texts = ["Almoço excelente", "Não gostei da fila", "Prédio azul", None, "chuva ruim"] * 4
     one = S.score_comments(_comments(spark, texts).coalesce(1))
     many = S.score_comments(_comments(spark, texts).repartition(7))
     cols = ["response_id", "sentiment_label", "confidence", "sentiment_score"]
