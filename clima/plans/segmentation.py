@@ -226,7 +226,7 @@ def run_segmentation(spark: SparkSession, root: str, out: str, ks=range(2, 11),
     t = SurveyTables.load(spark, root)
     risk = RK.overall_risk(scored, t.employees, labels)
     risk.write.mode("overwrite").option("header", True).csv(paths["risk_scores"])
-    risk.select("employee_id", "cluster", F.col("overall_risk").alias("risk_score")).write.mode("overwrite").option(
+    risk.select("employee_id", "cluster", "overall_risk").write.mode("overwrite").option(
         "header", True).csv(paths["assignments"])
     personas(spark, root, labels, scored=scored, features=features).write.mode("overwrite").json(paths["personas"])
     K.cluster_feature_importance(features, labels).write.mode("overwrite").parquet(
@@ -235,7 +235,7 @@ def run_segmentation(spark: SparkSession, root: str, out: str, ks=range(2, 11),
 
 
 def segment_employees(spark: SparkSession, root: str) -> DataFrame:
-    """Whole segmentation job; returns ``(employee_id, cluster, risk_score)`` for all employees."""
+    """Whole segmentation job; returns ``(employee_id, cluster, overall_risk)`` for all employees."""
     paths = run_segmentation(spark, root, new_run_dir(spark, "segmentation"))
     return spark.read.option("header", True).schema(
-        "employee_id long, cluster int, risk_score double").csv(paths["assignments"])
+        "employee_id long, cluster int, overall_risk double").csv(paths["assignments"])
