@@ -4,8 +4,9 @@ Rolling-hash triggers cut every text into phrases, such that each string of ``le
 trigger and equal strings belong to equal triggers (:mod:`clima.llm.phrases`). The phrases with their first places
 are the dictionary; the order of places is the parse. A phrase that occurred before is a repeat as a whole, which
 settles copies of any size without looking inside. Only dictionary phrases that share a trigger but differ (edited
-copies, ends of shared passages) can still hold strings in common: their suffixes are sorted, each trigger's for
-itself, and of equal suffixes all but the earliest place are repeats.
+copies, ends of shared passages) can still hold strings in common: their suffixes are sorted, and of equal suffixes all
+but the earliest place are repeats. Batches of documents settle what repeats within them before anything is shuffled,
+so no phrase, trigger or suffix, however frequent, fills one task.
 
 Places are ordered by document id, then position. Strings are compared as UTF-8 bytes of the input, never of what is
 left of it, and never cross documents.
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clima.llm.phrases import TRIGGER, mix, phrases, rolling
@@ -31,11 +32,12 @@ from clima.session import materialize
 #: Windows parsed at once; a trigger's position must fit the order key.
 STRETCH = 1 << 23
 ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Documents compared with each other before anything is shuffled.
+BATCH = 500
 
 
-def parse(doc_id: int, line: np.ndarray, length: int) -> list[np.ndarray]:
-    """Phrases of one text: trigger hash, phrase hash, first window, end of windows, and whether it is known to be a
-    repeat. Within a text each phrase is kept once; its later places are joined into known repeats."""
+def parse(line: np.ndarray, length: int) -> list[np.ndarray]:
+    """Phrases of one text: trigger hash, phrase hash, first window and end of windows."""
     parts = []
     for start in range(0, len(line) - length + 1, STRETCH):
         piece = line[start:start + STRETCH + length - 1]
@@ -44,16 +46,26 @@ def parse(doc_id: int, line: np.ndarray, length: int) -> list[np.ndarray]:
         ends = mix(strings[low]) * ODD + mix(strings[high - 1])
         phrase = mix(ends + (high - low).astype(np.uint64) * ODD + (at - low).astype(np.uint64))
         parts.append((mix(rolling(piece, TRIGGER)[at]), phrase, low + start, high + start))
-    trigger, phrase, low, high = (np.concatenate(x) for x in zip(*parts))
-    first = np.zeros(len(low), bool)
-    first[np.unique(trigger ^ (phrase * ODD), return_index=True)[1]] = True
-    again = np.flatnonzero(~first)
-    new = np.flatnonzero(np.r_[True, low[again][1:] != high[again][:-1]]) if len(again) else again
-    start, stop = low[again][new], high[again][np.r_[new[1:], len(again)] - 1] if len(again) else high[again]
-    own = mix(start.astype(np.uint64) * ODD + np.uint64(doc_id & (1 << 64) - 1))  # a key that nothing shares
-    known = np.repeat([False, True], [first.sum(), len(start)])
-    return [np.concatenate(x) for x in ((trigger[first], own), (phrase[first], own), (low[first], start),
-                                        (high[first], stop), (known,))]
+    return [np.concatenate(x) for x in zip(*parts)]
+
+
+def settle(key: np.ndarray, doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """Compare the places of one batch: the rows that are the earliest of their key, and ranges known to be repeats.
+
+    Only the earliest place of a key has to meet other batches, so a passage that many documents share sends one row
+    per batch to the task that compares it. Known ranges carry a key that nothing shares.
+    """
+    order = np.lexsort((low, doc))
+    _, lead, group = np.unique(key[order], return_index=True, return_inverse=True)
+    first = order[lead]
+    doc, low, high = doc[order], low[order], high[order]
+    again = np.flatnonzero((doc != doc[lead][group]) | (low != low[lead][group]))
+    opens = np.ones(len(again), bool)
+    opens[1:] = (low[again][1:] != high[again][:-1]) | (doc[again][1:] != doc[again][:-1])
+    closes = np.r_[opens[1:], np.ones(min(len(again), 1), bool)]
+    doc, low, high = doc[again][opens], low[again][opens], high[again][closes]
+    own = mix(low.astype(np.uint64) * ODD + mix(doc.astype(np.int64).view(np.uint64)))
+    return first, pd.DataFrame({"key": own.view(np.int64), "id": doc, "low": low, "high": high, "known": True})
 
 
 def _encoded(text: str | None) -> bytes:
@@ -61,20 +73,26 @@ def _encoded(text: str | None) -> bytes:
 
 
 def _rows_of(docs: DataFrame, length: int) -> DataFrame:
+    """Phrases by key. ``spot`` is the trigger, by which differing phrases find each other; where a batch holds more
+    than two phrases of a trigger, two stand for all and the others are marked as differing."""
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for at in range(0, len(rows), 500):
-                part = rows.iloc[at:at + 500]
-                found = [(i, parse(i, np.frombuffer(b, np.uint8), length)) for i, b in
+            for at in range(0, len(rows), BATCH):
+                part = rows.iloc[at:at + BATCH]
+                found = [(i, parse(np.frombuffer(b, np.uint8), length)) for i, b in
                          zip(part["id"], map(_encoded, part["text"])) if len(b) >= length]
-                if found:
-                    trigger, phrase, low, high, known = (np.concatenate(x) for x in zip(*(f for _, f in found)))
-                    yield pd.DataFrame({
-                        "trigger": trigger.view(np.int64), "phrase": phrase.view(np.int64),
-                        "id": np.repeat([i for i, _ in found], [len(f[0]) for _, f in found]),
-                        "low": low.astype(np.int32), "high": high.astype(np.int32), "known": known})
+                if not found:
+                    continue
+                trigger, phrase, low, high = (np.concatenate(x) for x in zip(*(f for _, f in found)))
+                doc = np.repeat([i for i, _ in found], [len(f[0]) for _, f in found])
+                first, known = settle(phrase, doc, low, high)
+                new = pd.DataFrame({"key": phrase[first].view(np.int64), "id": doc[first], "low": low[first],
+                                    "high": high[first], "known": False, "spot": trigger[first].view(np.int64)})
+                new["differs"] = new.groupby("spot").cumcount() >= 2
+                new["spot"] = new["spot"].where(~new["differs"], new["key"])
+                yield pd.concat([new, known.assign(spot=known["key"], differs=False)])
 
-    return docs.mapInPandas(parsed, "trigger long, phrase long, id long, low int, high int, known boolean")
+    return docs.mapInPandas(parsed, "key long, id long, low int, high int, known boolean, spot long, differs boolean")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -96,69 +114,50 @@ def _by_document(ranges: DataFrame) -> DataFrame:
         "id", "found.low", "found.high")
 
 
+def _later() -> Column:
+    """Whether a row's key also stands at an earlier place; rows at the same place count as one."""
+    return F.col("known") | (F.rank().over(Window.partitionBy("key").orderBy("id", "low")) > 1)
+
+
 def _shared_suffixes(docs: DataFrame, differing: DataFrame, length: int) -> DataFrame:
-    """Repeats among dictionary phrases that share a trigger but differ: ``id, low, high`` ranges of windows."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            texts = list(map(_bytes, rows["zipped"]))
-            sizes = rows["low"].map(len)
-            yield pd.DataFrame({
-                "trigger": np.concatenate(rows["trigger"].to_numpy()), "id": np.repeat(rows["id"].to_numpy(), sizes),
-                "low": np.concatenate(rows["low"].to_numpy()),
-                "bytes": [t[a:b + length - 1] for t, low, high in zip(texts, rows["low"], rows["high"])
-                          for a, b in zip(low, high)]})
-
-    def repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        """Sort the suffixes of whole trigger groups and return all but the earliest of equals."""
-        line = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
-        windows = rows["bytes"].map(len).to_numpy() - length + 1
-        begins = np.cumsum(windows + length - 1) - windows - length + 1
-        row = np.repeat(np.arange(len(rows)), windows)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-        string = rolling(line, length)[begins[row] + step]
-        low = rows["low"].to_numpy(np.int64)[row] + step
-        doc = rows["id"].to_numpy()[row]
-        order = np.lexsort((low, doc, string))
-        same = np.r_[False, string[order][1:] == string[order][:-1]]
-        leader = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-        later = np.zeros(len(row), bool)
-        later[order] = same & ((doc[order] != doc[leader]) | (low[order] != low[leader]))
-        hit = np.flatnonzero(later)
-        new = np.flatnonzero(np.r_[True, (np.diff(hit) != 1) | (np.diff(row[hit]) != 0)]) if len(hit) else hit
-        last = hit[np.r_[new[1:], len(hit)] - 1] if len(hit) else hit
-        return pd.DataFrame({"id": doc[hit[new]], "low": low[hit[new]], "high": low[last] + 1})
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, held = [], 0
+    """Repeats among dictionary phrases that share a trigger but differ: ``id, low, high`` ranges of windows.
+
+    The suffixes of these phrases, each cut to ``length`` bytes, are dealt and sorted by their hash, so the suffixes
+    of a frequent trigger spread over all tasks.
+    """
+    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            waiting.append(rows)
-            held += len(rows)
-            if held >= 20_000 and waiting[0]["trigger"].iloc[0] != rows["trigger"].iloc[-1]:
-                both = pd.concat(waiting)
-                open_ = both["trigger"] == both["trigger"].iloc[-1]  # this trigger may go on in the next batch
-                yield repeats(both[~open_])
-                waiting, held = [both[open_]], int(open_.sum())
-        if held:
-            yield repeats(pd.concat(waiting))
-
-    wanted = differing.groupBy("id").agg(F.collect_list(F.struct("trigger", "low", "high")).alias("found")).select(
-        "id", "found.trigger", "found.low", "found.high")
-    dictionary = _packed(docs).join(wanted, "id").mapInPandas(cut, "trigger long, id long, low int, bytes binary")
-    return dictionary.repartition("trigger").sortWithinPartitions("trigger").mapInPandas(
-        compared, "id long, low int, high int")
+            for at in range(0, len(rows), BATCH):
+                part = rows.iloc[at:at + BATCH]
+                key, low = [], []
+                for zipped, lows, highs in zip(part["zipped"], part["low"], part["high"]):
+                    text = np.frombuffer(_bytes(zipped), np.uint8)
+                    windows = highs - lows
+                    row = np.repeat(np.arange(len(lows)), windows)
+                    step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+                    begins = np.cumsum(windows + length - 1) - windows - length + 1
+                    line = np.concatenate([text[a:b + length - 1] for a, b in zip(lows, highs)])
+                    key.append(rolling(line, length)[begins[row] + step])
+                    low.append(lows[row] + step)
+                doc = np.repeat(part["id"].to_numpy(), list(map(len, key)))
+                key, low = np.concatenate(key), np.concatenate(low)
+                first, known = settle(key, doc, low, low + 1)
+                yield pd.concat([pd.DataFrame({"key": key[first].view(np.int64), "id": doc[first], "low": low[first],
+                                               "high": low[first] + 1, "known": False}), known])
+
+    dictionary = _packed(docs).join(_by_document(differing), "id")
+    rows = dictionary.mapInPandas(suffixes, "key long, id long, low int, high int, known boolean")
+    return rows.withColumn("again", _later()).where("again").select("id", "low", "high")
 
 
 def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     """``id, low, high``: per document, the ranges of positions at which a string of ``length`` bytes starts that also
     starts earlier. ``docs`` has ``id`` and ``text``."""
     rows = _rows_of(docs, length)
-    same, group = Window.partitionBy("trigger", "phrase"), Window.partitionBy("trigger")
-    place = F.struct("id", "low")
-    judged = rows.withColumn("first", F.min(place).over(same)).withColumn(
-        "kinds", F.min("phrase").over(group) != F.max("phrase").over(group))
-    judged = judged.select("trigger", "id", "low", "high", (F.col("known") | (F.col("first") != place)).alias("again"),
-                           "kinds").where("again OR kinds")
-    judged = materialize(judged, "phrases")
+    trigger = Window.partitionBy("spot")
+    judged = rows.withColumn("again", _later()).withColumn(
+        "differs", F.col("differs") | (F.min("key").over(trigger) != F.max("key").over(trigger)))
+    judged = materialize(judged.where("again OR differs").select("id", "low", "high", "again"), "phrases")
     inner = _shared_suffixes(docs, judged.where("NOT again"), length)
     return _by_document(judged.where("again").select("id", "low", "high").union(inner))
 
