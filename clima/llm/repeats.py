@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clima.llm.phrases import TRIGGER, mix, phrases, rolling
@@ -34,6 +34,8 @@ STRETCH = 1 << 23
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Documents compared with each other before anything is shuffled.
 BATCH = 500
+#: Triggers with more differing phrases than this are spread over all tasks.
+FREQUENT = 1000
 
 
 def parse(line: np.ndarray, length: int) -> list[np.ndarray]:
@@ -73,8 +75,8 @@ def _encoded(text: str | None) -> bytes:
 
 
 def _rows_of(docs: DataFrame, length: int) -> DataFrame:
-    """Phrases by key. ``spot`` is the trigger, by which differing phrases find each other; where a batch holds more
-    than two phrases of a trigger, two stand for all and the others are marked as differing."""
+    """Phrases by key, with their trigger. Where a batch holds more than two phrases of a trigger, two stand for all
+    when others look for differing phrases; the rest are marked as differing at once."""
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), BATCH):
@@ -87,12 +89,11 @@ def _rows_of(docs: DataFrame, length: int) -> DataFrame:
                 doc = np.repeat([i for i, _ in found], [len(f[0]) for _, f in found])
                 first, known = settle(phrase, doc, low, high)
                 new = pd.DataFrame({"key": phrase[first].view(np.int64), "id": doc[first], "low": low[first],
-                                    "high": high[first], "known": False, "spot": trigger[first].view(np.int64)})
-                new["differs"] = new.groupby("spot").cumcount() >= 2
-                new["spot"] = new["spot"].where(~new["differs"], new["key"])
-                yield pd.concat([new, known.assign(spot=known["key"], differs=False)])
+                                    "high": high[first], "known": False, "trigger": trigger[first].view(np.int64)})
+                new["differs"] = new.groupby("trigger").cumcount() >= 2
+                yield pd.concat([new, known.assign(trigger=known["key"], differs=False)])
 
-    return docs.mapInPandas(parsed, "key long, id long, low int, high int, known boolean, spot long, differs boolean")
+    return docs.mapInPandas(parsed, "key long, id long, low int, high int, known boolean, trigger long, differs boolean")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -114,50 +115,87 @@ def _by_document(ranges: DataFrame) -> DataFrame:
         "id", "found.low", "found.high")
 
 
-def _later() -> Column:
-    """Whether a row's key also stands at an earlier place; rows at the same place count as one."""
-    return F.col("known") | (F.rank().over(Window.partitionBy("key").orderBy("id", "low")) > 1)
+def _suffixes(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and place of every suffix, cut to ``length`` bytes, of the phrases in ``rows``; rows without
+    bytes are single suffixes, whose hash is their key."""
+    whole, single = rows[rows["bytes"].notna()], rows[rows["bytes"].isna()]
+    key, doc, low = [single["key"].to_numpy(np.int64).view(np.uint64)], [single["id"]], [single["low"]]
+    if len(whole):
+        windows = whole["bytes"].map(len).to_numpy() - length + 1
+        begins = np.cumsum(windows + length - 1) - windows - length + 1
+        row = np.repeat(np.arange(len(whole)), windows)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        key.append(rolling(np.frombuffer(b"".join(whole["bytes"]), np.uint8), length)[begins[row] + step])
+        doc.append(whole["id"].to_numpy()[row])
+        low.append(whole["low"].to_numpy()[row] + step)
+    return np.concatenate(key), np.concatenate(doc), np.concatenate(low)
 
 
-def _shared_suffixes(docs: DataFrame, differing: DataFrame, length: int) -> DataFrame:
+def _shared_suffixes(docs: DataFrame, dictionary: DataFrame, length: int) -> DataFrame:
     """Repeats among dictionary phrases that share a trigger but differ: ``id, low, high`` ranges of windows.
 
-    The suffixes of these phrases, each cut to ``length`` bytes, are dealt and sorted by their hash, so the suffixes
-    of a frequent trigger spread over all tasks.
+    Phrases meet at their trigger, where their suffixes are sorted. Phrases of frequent triggers are taken apart
+    before: each suffix meets its equals at its own hash, so such a trigger spreads over all tasks.
     """
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), BATCH):
                 part = rows.iloc[at:at + BATCH]
-                key, low = [], []
-                for zipped, lows, highs in zip(part["zipped"], part["low"], part["high"]):
-                    text = np.frombuffer(_bytes(zipped), np.uint8)
-                    windows = highs - lows
-                    row = np.repeat(np.arange(len(lows)), windows)
-                    step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-                    begins = np.cumsum(windows + length - 1) - windows - length + 1
-                    line = np.concatenate([text[a:b + length - 1] for a, b in zip(lows, highs)])
-                    key.append(rolling(line, length)[begins[row] + step])
-                    low.append(lows[row] + step)
-                doc = np.repeat(part["id"].to_numpy(), list(map(len, key)))
-                key, low = np.concatenate(key), np.concatenate(low)
-                first, known = settle(key, doc, low, low + 1)
-                yield pd.concat([pd.DataFrame({"key": key[first].view(np.int64), "id": doc[first], "low": low[first],
-                                               "high": low[first] + 1, "known": False}), known])
-
-    dictionary = _packed(docs).join(_by_document(differing), "id")
-    rows = dictionary.mapInPandas(suffixes, "key long, id long, low int, high int, known boolean")
-    return rows.withColumn("again", _later()).where("again").select("id", "low", "high")
+                found = pd.DataFrame({
+                    "key": np.concatenate(part["trigger"].to_numpy()),
+                    "id": np.repeat(part["id"].to_numpy(), part["low"].map(len)),
+                    "low": np.concatenate(part["low"].to_numpy()), "high": np.concatenate(part["high"].to_numpy()),
+                    "known": False,
+                    "bytes": [t[a:b + length - 1] for t, low, high in zip(map(_bytes, part["zipped"]), part["low"],
+                                                                          part["high"]) for a, b in zip(low, high)]})
+                often = np.concatenate(part["often"].to_numpy()).astype(bool)
+                yield found[~often]
+                if often.any():
+                    key, doc, low = _suffixes(found[often], length)
+                    first, known = settle(key, doc, low, low + 1)
+                    yield known.assign(bytes=None)
+                    yield pd.DataFrame({"key": key[first].view(np.int64), "id": doc[first], "low": low[first],
+                                        "high": low[first] + 1, "known": False, "bytes": None})
+
+    def repeats(rows: pd.DataFrame) -> pd.DataFrame:
+        key, doc, low = _suffixes(rows, length)
+        return settle(key, doc, low, low + 1)[1][["id", "low", "high"]]
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, held = [], 0
+        for rows in batches:
+            yield rows.loc[rows["known"], ["id", "low", "high"]]
+            waiting.append(rows[~rows["known"]])
+            held += len(waiting[-1])
+            if held >= 20_000:
+                both = pd.concat(waiting)
+                last = both[both["key"] == both["key"].iloc[-1]]  # this key may go on in the next batch
+                if last["bytes"].iloc[-1] is None:  # equal suffixes: the earliest stands for the others
+                    yield repeats(both)
+                    last = last.iloc[:1]
+                else:
+                    yield repeats(both.iloc[:-len(last)])
+                waiting, held = [last], len(last)
+        if held:
+            yield repeats(pd.concat(waiting))
+
+    often = dictionary.groupBy("trigger").count().where(F.col("count") > FREQUENT).select("trigger", F.lit(True).alias("often"))
+    wanted = dictionary.join(often, "trigger", "left").groupBy("id").agg(
+        F.collect_list(F.struct("trigger", "low", "high", F.coalesce("often", F.lit(False)).alias("often"))).alias("found"))
+    rows = _packed(docs).join(wanted.select("id", "found.trigger", "found.low", "found.high", "found.often"), "id").mapInPandas(
+        cut, "key long, id long, low int, high int, known boolean, bytes binary")
+    return rows.repartition("key").sortWithinPartitions("key", "id", "low").mapInPandas(
+        compared, "id long, low int, high int")
 
 
 def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     """``id, low, high``: per document, the ranges of positions at which a string of ``length`` bytes starts that also
     starts earlier. ``docs`` has ``id`` and ``text``."""
-    rows = _rows_of(docs, length)
-    trigger = Window.partitionBy("spot")
-    judged = rows.withColumn("again", _later()).withColumn(
-        "differs", F.col("differs") | (F.min("key").over(trigger) != F.max("key").over(trigger)))
-    judged = materialize(judged.where("again OR differs").select("id", "low", "high", "again"), "phrases")
+    place = F.rank().over(Window.partitionBy("key").orderBy("id", "low"))  # rows at the same place count as one
+    group = Window.partitionBy(F.when(F.col("differs"), F.col("key")).otherwise(F.col("trigger")))
+    judged = _rows_of(docs, length).withColumn("again", F.col("known") | (place > 1)).withColumn(
+        "differs", F.col("differs") | (F.min("key").over(group) != F.max("key").over(group)))
+    judged = materialize(judged.where("again OR differs").select("trigger", "id", "low", "high", "again"), "phrases")
     inner = _shared_suffixes(docs, judged.where("NOT again"), length)
     return _by_document(judged.where("again").select("id", "low", "high").union(inner))
 

@@ -30,7 +30,9 @@ def odd_texts():
             "\U0001f600" * 60, "one ▁ two"]
 
 
-def test_repeats_match_a_scan_of_all_strings(spark):
+@pytest.mark.parametrize("frequent", [repeats.FREQUENT, 1])
+def test_repeats_match_a_scan_of_all_strings(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     texts = odd_texts()
     rows = {r.doc_id: r for r in repeats.remove_repeats(docs_of(spark, texts), 100).collect()}
     assert len(rows) == len(texts)
