@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clima.operators import relations as ops
+from clima.operators import scorecards
 from clima.sources.tables import SurveyTables, read_segments
 
 
@@ -41,3 +42,13 @@ def profile_table(spark: SparkSession, root: str) -> DataFrame:
 def cluster_members(spark: SparkSession, root: str, cluster: int | None = None) -> DataFrame:
     """Employees of each stored segment."""
     return ops.cluster_members(read_segments(spark, root), SurveyTables.load(spark, root).employees, cluster)
+
+
+def enps_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly Net Promoter Score of each department."""
+    return scorecards.enps_trend(SurveyTables.load(spark, root))
+
+
+def engagement_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard of every node of the organisation tree."""
+    return scorecards.engagement_scorecard(SurveyTables.load(spark, root))
