@@ -172,12 +172,14 @@ def corp_winners(rows: DataFrame) -> DataFrame:
     return rows.groupBy("corporate_email").agg(F.max("_key").alias("_key"))
 
 
-def survivors_with_ids(by_email: DataFrame, by_corp: DataFrame, stored: DataFrame) -> DataFrame:
+def survivors_with_ids(by_email: DataFrame, by_corp: DataFrame, stored: DataFrame,
+                       used_ids: DataFrame | None = None) -> DataFrame:
     """Rows latest for both their email and their corporate email, with stable ids.
 
     A survivor keeps the stored id of the stored employee with its email, else
     of the one with its corporate email (unless another survivor took that id
-    by email); otherwise its id is ``max(stored id) + line_no``.
+    by email); otherwise its id is ``max(id) + line_no`` over ``used_ids``,
+    by default those stored.
     """
     survivors = by_email.join(by_corp, ["corporate_email", "_key"], "left_semi")
     stored_keys = stored.select(
@@ -188,11 +190,11 @@ def survivors_with_ids(by_email: DataFrame, by_corp: DataFrame, stored: DataFram
     taken = by_c.where(F.col("_id_e").isNotNull()).select(F.col("_id_e").alias("_id_c"))
     corp_free = by_c.join(taken, "_id_c", "left_anti").select("email", F.col("_id_c").alias("_id_c_ok"))
     ids = by_c.join(corp_free, "email", "left").withColumn("_old", F.coalesce("_id_e", "_id_c_ok"))
-    new_id = F.when(F.col("_src") == 1, fresh_id(F.col("_ord"), stored))
+    new_id = F.when(F.col("_src") == 1, fresh_id(F.col("_ord"), stored if used_ids is None else used_ids))
     return ids.withColumn("id", F.coalesce("_old", new_id).cast("long")).select(*EMPLOYEE_COLUMNS, "_key")
 
 
-def upsert_employees(resolved: DataFrame, stored: DataFrame) -> DataFrame:
+def upsert_employees(resolved: DataFrame, stored: DataFrame, used_ids: DataFrame | None = None) -> DataFrame:
     """Merge export lines into stored employees; the latest row per email wins.
 
     Candidates are the stored employees, ordered before every line, and the
@@ -205,7 +207,7 @@ def upsert_employees(resolved: DataFrame, stored: DataFrame) -> DataFrame:
     :func:`survivors_with_ids`.
     """
     rows = candidate_rows(resolved, stored)
-    return survivors_with_ids(email_winners(rows), corp_winners(rows), stored).drop("_key")
+    return survivors_with_ids(email_winners(rows), corp_winners(rows), stored, used_ids).drop("_key")
 
 
 def match_employee(lines: DataFrame, employees: DataFrame) -> DataFrame:
@@ -222,6 +224,24 @@ def match_employee(lines: DataFrame, employees: DataFrame) -> DataFrame:
     return out.withColumn("employee_id", F.coalesce("_eid_e", "_eid_c")).drop("_e", "_c", "_em", "_cm", "_eid_e", "_eid_c")
 
 
+def employee_moves(stored: DataFrame, employees: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Where the responses of employees merged away belong: ``(employee_id, survivor_id)``.
+
+    A stored employee that is not among ``employees`` moves to the one with its
+    email, else with its corporate email; without either, ``survivor_id`` is
+    NULL. ``earlier`` moves are carried on to where their survivors moved.
+    """
+    gone = stored.join(employees.select("id"), "id", "left_anti").select(F.col("id").alias("gone_id"), "email", "corporate_email")
+    moves = match_employee(gone, employees).select(
+        F.col("gone_id").cast("long").alias("employee_id"), F.col("employee_id").cast("long").alias("survivor_id"))
+    if earlier is None:
+        return moves
+    onward = moves.select(F.col("employee_id").alias("survivor_id"), F.col("survivor_id").alias("next_id"), F.lit(True).alias("moved"))
+    carried = earlier.join(onward, "survivor_id", "left").select(
+        "employee_id", F.when(F.col("moved"), F.col("next_id")).otherwise(F.col("survivor_id")).alias("survivor_id"))
+    return carried.unionByName(moves)
+
+
 # ---------------------------------------------------------------- whole import
 
 @dataclass
@@ -240,7 +260,8 @@ class ImportResult:
 
 def import_lines(export: DataFrame, departments: DataFrame, positions: DataFrame, locations: DataFrame,
                  organizational_units: DataFrame, employees: DataFrame, feedback_responses: DataFrame,
-                 load_time: str, date_formats: list | None = None, stage=None) -> ImportResult:
+                 load_time: str, date_formats: list | None = None, stage=None,
+                 used_employee_ids: DataFrame | None = None) -> ImportResult:
     """Plan the whole import of ``export`` against the stored tables.
 
     ``load_time`` (``yyyy-MM-dd HH:mm:ss``) stamps ``created_at``. New
@@ -256,7 +277,7 @@ def import_lines(export: DataFrame, departments: DataFrame, positions: DataFrame
     dims = build_dimensions(mapped, {"departments": departments, "positions": positions, "locations": locations})
     org = build_org_units(mapped, organizational_units)
     resolved = resolve_foreign_keys(mapped, dims, org)
-    emps = upsert_employees(resolved, employees)
+    emps = upsert_employees(resolved, employees, used_employee_ids)
     if stage is not None:
         emps = stage(emps, "employees")
 

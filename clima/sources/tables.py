@@ -65,13 +65,13 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
-def read_survey_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_survey_csv(spark: SparkSession, path: str, multiline: bool = True, after: int = 0) -> DataFrame:
     """Read semicolon-separated, quoted survey CSV files with a header as all-text columns.
 
     Columns are matched by position to the export layout, so header spelling
-    variants do not matter. ``line_no`` numbers lines by file and position so
-    that "first" and "last" stay well defined; ``source_file`` keeps the file
-    name. ``multiline`` allows quoted line breaks but makes each file one split.
+    variants do not matter. ``line_no`` counts lines by file name and position,
+    from ``after + 1`` on, so that "first" and "last" stay well defined;
+    ``source_file`` keeps the file name. ``multiline`` allows quoted line breaks but makes each file one split.
     An empty field, quoted or not, reads as NULL.
     """
     from pyspark.sql import functions as F
@@ -82,9 +82,17 @@ def read_survey_csv(spark: SparkSession, path: str, multiline: bool = True) -> D
         .option("multiLine", multiline).option("encoding", "UTF-8").schema(text_schema).csv(path)
         .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
     )
-    # monotonically_increasing_id is unique and follows line order within each
-    # split, with no shuffle and no global sort; line numbers start at 1.
-    return raw.select((F.monotonically_increasing_id() + 1).alias("line_no"), "source_file", *EXPORT_TEXT_COLUMNS)
+    # Row ids follow line order within each part of a file. A first pass counts
+    # the lines of every part; only one row per part reaches the driver.
+    raw = raw.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", 33))
+    parts = raw.groupBy("source_file", "_part").agg(F.min("_row"), F.count(F.lit(1))).collect()
+    starts = []
+    for source_file, part, first, count in sorted(parts):
+        starts.append((source_file, part, after + 1 - first))
+        after += count
+    shift = F.broadcast(spark.createDataFrame(starts, "source_file string, _part long, _shift long"))
+    return raw.join(shift, ["source_file", "_part"]).select(
+        (F.col("_row") + F.col("_shift")).alias("line_no"), "source_file", *EXPORT_TEXT_COLUMNS)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
