@@ -38,6 +38,8 @@ def test_stream_import_equals_batch_across_restart(spark, small):
     batch = ingest.import_survey_export(spark, small).select(*COLS)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    lines = [r["line_no"] for df in (streamed, handler.rejects()) for r in df.select("line_no").collect()]
+    assert sorted(lines) == sorted(r["line_no"] for r in export.select("line_no").collect())
 
 
 def test_stream_scoring_equals_batch(spark, small):
