@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clima.llm import hash_index, metric_tree, mixing, pieces, repeats, simhash, token_count, toxicity, url_filter, wrappers
+from clima.llm import (hash_index, metric_tree, minhash, mixing, pieces, repeats, simhash, token_align, token_count,
+                       toxicity, url_filter, variants, wrappers)
 
 SITE_RULES = [
     url_filter.site_rule("org", "/", True),
@@ -89,3 +90,25 @@ def sample_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return wrappers.extract_main_text(table(spark, folder, "pages"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of all documents and the likelier spelling each stands for.
+
+    The documents hold few slips of the pen, so one letter is left out of about every 199th word first.
+    """
+    words = variants.document_words(table(spark, folder, "documents"))
+    return variants.group_variants(variants.with_slips(words, 199))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: sets of five-word shingles that overlap by at least 85%."""
+    return minhash.overlap_groups(table(spark, folder, "documents"), 5, 85)
+
+
+def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    rows = token_align.align_tokens(table(spark, folder, "documents"),
+                                    os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_align.count_links(rows.withColumn("groups_sha256", digest).drop("groups"))
