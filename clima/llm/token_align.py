@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,12 @@ from clima.operators.common import bounded_broadcast
 from clima.session import materialize
 
 SPACE = "▁"
-#: Characters of text aligned together, and different words remembered by a worker.
-TOGETHER, REMEMBERED = 4_000_000, 500_000
+#: Characters of text aligned together, and words that are learnt together.
+TOGETHER, LEARNT = 2_000_000, 20_000
+#: Different words that a worker remembers. Beyond them it forgets all but the first half, which holds the common ones.
+REMEMBERED = 250_000
 #: Cells of the table in which links are counted.
-CELLS = 4_000_000
+CELLS = 2_000_000
 #: A place between two words where neither tokenizer can have a token: a letter, digit or ASCII sign, then a space.
 BETWEEN = re.compile(r"(?<=[!-~\w])(?= )")
 #: A space that follows anything else.
@@ -100,15 +102,19 @@ class TokenAligner:
                         for i, p in enumerate(pieces)]
         self.lone = [self.b.piece_to_id(SPACE)]
         self.a_size, self.b_size = (np.array([*map(len, x)], np.int64) for x in (self.a_bytes, self.b_bytes))
-        self.forget()
-
-    def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.groups: list[str | None] = []  # of a word: None if a tokenizer changes it
         self.counts = np.zeros((0, 4), np.int64)  # A tokens, B tokens, groups and links of a word
         self.codes = np.zeros(0, np.int64)  # the different pairs of linked ids
         self.pairs, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)  # links of all words, as places in codes
 
+    def forget(self) -> None:
+        """Keep only the first words learnt."""
+        keep = REMEMBERED // 2
+        self.number = dict(islice(self.number.items(), keep))
+        self.groups, self.counts, self.starts = self.groups[:keep], self.counts[:keep], self.starts[:keep + 1]
+        self.pairs = self.pairs[:self.starts[-1]].copy()
+
     def learn(self, words: list[str]) -> None:
         """Align words, each with the space before it, and remember them."""
         lines = [" " + w for w in words]
@@ -148,8 +154,9 @@ class TokenAligner:
         for text in texts:
             words = [w[1:] for w in BETWEEN.split(" " + text)] if ODD_SPACE.search(text) else text.split(" ")
             rows.append([number.setdefault(w, len(number)) for w in words] if text else [])
-        if len(number) > before:
-            self.learn([*number][before:])
+        new = [*islice(number, before, None)]
+        for at in range(0, len(new), LEARNT):
+            self.learn(new[at:at + LEARNT])
         texts_groups = []
         for n, row in enumerate(rows):
             groups = [self.groups[w] for w in row]
