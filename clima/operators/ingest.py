@@ -10,6 +10,7 @@ they fail rather than aborting the load.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +25,14 @@ REJECT_ORDER = ["email", "date", "department", "position", "location", "org_unit
 
 # ---------------------------------------------------------------- column mapping
 
-def map_survey_columns(export: DataFrame) -> DataFrame:
-    """Rename Portuguese export columns to model columns, all values kept as text.
+def map_survey_columns(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rename Portuguese export columns to model columns, all values kept as text; ``keep`` names further columns.
 
     The phone number is dropped; the response date becomes
     ``response_date_text``; score columns take their model names and comments
     the model name plus ``_comment``.
     """
-    cols = [F.col("line_no"), F.col("source_file")]
+    cols = [F.col("line_no"), F.col("source_file"), *map(F.col, keep)]
     cols += [F.col(src).alias(dst) for src, dst in PROFILE_COLUMNS]
     cols += [F.col(c) for c in ORG_LEVELS]
     cols.append(F.col("data_da_resposta").alias("response_date_text"))
@@ -234,6 +235,11 @@ def employee_moves(stored: DataFrame, employees: DataFrame, earlier: DataFrame |
     gone = stored.join(employees.select("id"), "id", "left_anti").select(F.col("id").alias("gone_id"), "email", "corporate_email")
     moves = match_employee(gone, employees).select(
         F.col("gone_id").cast("long").alias("employee_id"), F.col("employee_id").cast("long").alias("survivor_id"))
+    return carry_moves(moves, earlier)
+
+
+def carry_moves(moves: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``moves`` and the ``earlier`` ones, whose survivors may have moved on by now."""
     if earlier is None:
         return moves
     onward = moves.select(F.col("employee_id").alias("survivor_id"), F.col("survivor_id").alias("next_id"), F.lit(True).alias("moved"))
@@ -242,6 +248,23 @@ def employee_moves(stored: DataFrame, employees: DataFrame, earlier: DataFrame |
     return carried.unionByName(moves)
 
 
+# ---------------------------------------------------------------- survey files
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Lines of survey files with typed scores and date, clean addresses and ``reason``: the first check a line fails.
+
+    The dimension tables take up any value that is present, so a lookup fails only where a value is missing.
+    """
+    typed = map_survey_columns(lines, ["file_line"]).withColumns({
+        "email": clean_email(F.col("email")), "corporate_email": clean_email(F.col("corporate_email")),
+        "response_date": parse_response_date(F.col("response_date_text")),
+        **{c: coerce_score(F.col(c)) for c in SCORE_COLUMNS}})
+    missing = lambda *names: F.greatest(*[F.col(c).isNull() for c in names]) if len(names) > 1 else F.col(names[0]).isNull()
+    checks = [("email", ["email", "corporate_email"]), ("date", ["response_date"]), ("department", ["department"]),
+              ("position", ["position"]), ("location", ["location"]), ("org_unit", ORG_LEVELS)]
+    return typed.withColumn("reason", F.coalesce(*[F.when(missing(*names), reason) for reason, names in checks]))
+
+
 # ---------------------------------------------------------------- whole import
 
 @dataclass
