@@ -105,3 +105,55 @@ def engagement_scorecard(t: SurveyTables) -> DataFrame:
         pct(F.col("respondents"), F.col("employees")).alias("participation"), "responses",
         pct(F.col("net"), F.col("answers")).alias("enps"),
         *[pct(F.col(f"high_{c}"), F.col(f"all_{c}")).alias(f"favourable_{c}") for c in AGREEMENT_SCORES])
+
+# Each employee's scores beside the means of their department and of everybody.
+EMPLOYEE_REPORT_SQL = """
+WITH answer AS (
+  SELECT e.id AS employee_id, e.department_id, score, value, response_date, r.id
+  FROM (UNPIVOT feedback_responses ON """ + ", ".join(SCORE_COLUMNS) + """ INTO NAME score VALUE value) r
+  JOIN employees e ON r.employee_id = e.id
+  WHERE value BETWEEN CASE WHEN score = 'enps_score' THEN 0 ELSE 1 END AND 10),
+own AS (SELECT employee_id, score, COUNT(*) AS answers, arg_max(value, (response_date, id)) AS latest, AVG(value) AS mean
+        FROM answer GROUP BY ALL),
+near AS (SELECT department_id, score, AVG(value) AS mean FROM answer GROUP BY ALL),
+everybody AS (SELECT score, AVG(value) AS mean FROM answer GROUP BY ALL)
+SELECT e.id AS employee_id, d.name AS department, p.title AS position, e.company_tenure, s.score,
+  COALESCE(own.answers, 0) AS answers, own.latest, own.mean AS employee_mean,
+  CASE WHEN d.id IS NOT NULL THEN near.mean END AS department_mean, everybody.mean AS company_mean
+FROM employees e CROSS JOIN (SELECT unnest([""" + ", ".join(f"'{c}'" for c in SCORE_COLUMNS) + """]) AS score) s
+LEFT JOIN departments d ON d.id = e.department_id LEFT JOIN positions p ON p.id = e.position_id
+LEFT JOIN own ON own.employee_id = e.id AND own.score = s.score
+LEFT JOIN near ON near.department_id = e.department_id AND near.score = s.score
+LEFT JOIN everybody ON everybody.score = s.score
+"""
+
+
+def employee_records(t: SurveyTables) -> DataFrame:
+    """One record per stored employee: ``scores`` holds all eight scores beside the department's and company's means.
+
+    Only answers within a score's range count. Answers are summed per employee first; department and company means come
+    from those sums, so responses are read and shuffled once.
+    """
+    def summed(score: str) -> Column:
+        answer = F.when(F.col(score).between(0 if score == "enps_score" else 1, 10), F.col(score))
+        order = F.when(answer.isNotNull(), F.struct("response_date", "id"))
+        return F.struct(F.count(answer).alias("answers"), F.sum(answer).alias("total"),
+                        F.max_by(answer, order).alias("latest")).alias(score)
+
+    own = t.feedback_responses.where("employee_id IS NOT NULL").groupBy("employee_id").agg(*map(summed, SCORE_COLUMNS))
+    people = t.employees.select(F.col("id").alias("employee_id"), "department_id", "position_id", "company_tenure")
+    people = materialize(people.join(own, "employee_id", "left"), "employee-scores")
+    mean = lambda c: F.try_divide(F.sum(f"{c}.total").cast("double"), F.sum(f"{c}.answers")).alias(c)
+    departments = t.departments.select(F.col("id").alias("department_id"), F.col("name").alias("department"))
+    near = people.groupBy("department_id").agg(*map(mean, SCORE_COLUMNS)).join(departments, "department_id").select(
+        "department_id", "department", F.struct(*SCORE_COLUMNS).alias("near"))
+    company = people.agg(*map(mean, SCORE_COLUMNS)).select(F.struct(*SCORE_COLUMNS).alias("everybody"))
+    positions = t.positions.select(F.col("id").alias("position_id"), F.col("title").alias("position"))
+    scores = F.array(*[F.struct(
+        F.lit(c).alias("score"), F.coalesce(f"{c}.answers", F.lit(0)).cast("long").alias("answers"),
+        F.col(f"{c}.latest").alias("latest"),
+        F.try_divide(F.col(f"{c}.total").cast("double"), F.col(f"{c}.answers")).alias("employee_mean"),
+        F.col(f"near.{c}").alias("department_mean"), F.col(f"everybody.{c}").alias("company_mean")) for c in SCORE_COLUMNS])
+    return people.join(bounded_broadcast(near), "department_id", "left").join(
+        bounded_broadcast(positions), "position_id", "left").withColumn("everybody", company.scalar()).select(
+        "employee_id", "department", "position", "company_tenure", scores.alias("scores"))

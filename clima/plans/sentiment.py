@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from clima.operators import comments as C
 from clima.operators import relations as R
 from clima.operators import sentiment as S
-from clima.session import new_run_dir
-from clima.sources.tables import SurveyTables
+from clima.operators import topics as T
+from clima.schema import SURVEY_TABLES
+from clima.session import materialize, new_run_dir
+from clima.sources.tables import SurveyTables, publish_views
 
 
 def comments(spark: SparkSession, root: str) -> DataFrame:
@@ -156,3 +158,28 @@ def sentiment_report(spark: SparkSession, root: str) -> DataFrame:
                                              F.lit("negative_share").alias("metric"),
                                              F.col("negative_share").alias("value"))
     return ov.unionByName(bf).unionByName(bd).unionByName(at)
+
+
+def comment_topics(spark: SparkSession, root: str, topics: int = 8) -> DataFrame:
+    """The theme each kept comment belongs to, with the theme's strongest words."""
+    words = materialize(T.comment_words(comments(spark, root)), "comment-words")
+    described, placed = T.find_topics(words, topics)
+    return placed.join(F.broadcast(described), "topic", "left").select("response_id", "field", "topic", "share", "terms")
+
+
+def publish_survey_views(spark: SparkSession, root: str) -> DataFrame:
+    """Make the stored tables, the scored comments and the two summaries readable from SQL by name.
+
+    Returns each name with the rows and comments that SQL counts through it.
+    """
+    stored = SurveyTables.load(spark, root)
+    scored = materialize(S.score_comments(comments(spark, root)), "sentiment_analysis")
+    publish_views({
+        **{name: getattr(stored, name) for name in SURVEY_TABLES}, "sentiment_analysis": scored,
+        "sentiment_summary_by_field": materialize(S.sentiment_by_field(scored), "summary"),
+        "sentiment_summary_by_department": materialize(S.sentiment_by_department(scored), "summary")})
+    comment_counts = {"sentiment_analysis": "count(*)", "sentiment_summary_by_field": "coalesce(sum(total_comments), 0)",
+                      "sentiment_summary_by_department": "coalesce(sum(total_comments), 0)"}
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, count(*) AS row_count, {comment_counts.get(name, 'CAST(NULL AS BIGINT)')} "
+        f"AS comment_count FROM {name}" for name in [*SURVEY_TABLES, *comment_counts]))

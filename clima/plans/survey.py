@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clima.operators import relations as ops
 from clima.operators import scorecards
+from clima.session import materialize
 from clima.sources.tables import SurveyTables, read_segments
 
 
@@ -52,3 +54,12 @@ def enps_trend(spark: SparkSession, root: str) -> DataFrame:
 def engagement_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard of every node of the organisation tree."""
     return scorecards.engagement_scorecard(SurveyTables.load(spark, root))
+
+
+def employee_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every employee's scores beside the means of their department and the company.
+
+    The report is stored with one record per employee; this returns a row per employee and score.
+    """
+    records = materialize(scorecards.employee_records(SurveyTables.load(spark, root)), "employee-report")
+    return records.select("employee_id", "department", "position", "company_tenure", F.inline("scores"))

@@ -44,6 +44,12 @@ class SurveyTables:
             "departments", "positions", "locations", "organizational_units", "employees", "feedback_responses")))
 
 
+def publish_views(tables: dict[str, DataFrame]) -> None:
+    """Make tables readable from the session's SQL under their names; names in use are replaced."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+
+
 def read_segments(spark: SparkSession, root: str) -> DataFrame:
     """Stored segment assignments ``(employee_id, cluster, run_id)``."""
     return read_table(spark, root, "segment_assignments")

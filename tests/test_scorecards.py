@@ -11,7 +11,8 @@ from clima.schema import SURVEY_TABLES
 
 
 @pytest.mark.parametrize("job, sql", [(survey.enps_trend, scorecards.ENPS_TREND_SQL),
-                                      (survey.engagement_scorecard, scorecards.ENGAGEMENT_SCORECARD_SQL)])
+                                      (survey.engagement_scorecard, scorecards.ENGAGEMENT_SCORECARD_SQL),
+                                      (survey.employee_report, scorecards.EMPLOYEE_REPORT_SQL)])
 def test_jobs_equal_sql(spark, small, job, sql):
     db = duckdb.connect()
     for name in SURVEY_TABLES:
