@@ -111,3 +111,83 @@ def cluster_distance_sums(batches, query_ids, query_x, block_rows: int = 512):
             rows.append(pd.DataFrame({"employee_id": query_ids, "cluster": int(c), "dist_sum": s,
                                       "n": counts[c]}))
         yield pd.concat(rows, ignore_index=True)
+
+
+def squared_distances(x, centres):
+    """Squared Euclidean distance of every row of ``x`` to every centre."""
+    return ((x * x).sum(axis=1)[:, None] - 2.0 * x @ centres.T + (centres * centres).sum(axis=1)).clip(0.0)
+
+
+def nearest_centres(x, centres, models):
+    """For each model (a slice of the centres) the row's nearest centre, and the squared distances to all centres."""
+    import numpy as np
+
+    d2 = squared_distances(x, centres)
+    return np.stack([m.start + d2[:, m].argmin(axis=1) for m in models], axis=1), d2
+
+
+def feature_rows(batch):
+    """The column ``features`` of an Arrow batch as a matrix."""
+    return batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def centre_sums(batches, centres, models):
+    """One row per centre with members: their sum, count, summed squared norm and squared distance to the centre."""
+    import numpy as np
+    import pyarrow as pa
+
+    total, rest = np.zeros_like(centres), np.zeros((3, len(centres)))
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        x = feature_rows(batch)
+        near, d2 = nearest_centres(x, centres, models)
+        member = np.zeros(d2.shape)
+        np.put_along_axis(member, near, 1.0, axis=1)
+        total += member.T @ x
+        rest += np.stack([member.sum(axis=0), member.T @ (x * x).sum(axis=1), (member * d2).sum(axis=0)])
+    kept = np.flatnonzero(rest[0])
+    yield pa.RecordBatch.from_pydict({"centre": pa.array(kept, pa.int32()), "total": pa.array(total[kept].tolist(), pa.list_(pa.float64())),
+                                      **{c: pa.array(v[kept]) for c, v in zip(("n", "norm", "cost"), rest)}})
+
+
+def fit_scores(batches, centres, models, means, sizes, norms):
+    """Per centre: the summed silhouette of its members (with squared distances) and their summed distance, plain and
+    squared, to the members' mean."""
+    import numpy as np
+    import pyarrow as pa
+
+    out = np.zeros((3, len(centres)))
+    spread = norms / np.maximum(sizes, 1) - (means * means).sum(axis=1)  # mean squared distance of members to their mean
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        x = feature_rows(batch)
+        near, _ = nearest_centres(x, centres, models)
+        d2 = squared_distances(x, means)
+        apart = np.where(sizes > 0, d2 + spread, np.inf)  # mean squared distance to the members of each cluster
+        for n, m in enumerate(models):
+            own = near[:, n]
+            size, row = sizes[own], np.arange(len(x))
+            a = apart[row, own] * size / np.maximum(size - 1, 1)
+            others = apart[:, m].copy()
+            others[row, own - m.start] = np.inf
+            b = others.min(axis=1)
+            defined = (size > 1) & np.isfinite(b) & (np.maximum(a, b) > 0)
+            s = np.where(defined, (np.where(defined, b, 0.0) - a) / np.where(defined, np.maximum(a, b), 1.0), 0.0)
+            for k, v in enumerate((s, np.sqrt(d2[row, own]), d2[row, own])):
+                out[k] += np.bincount(own, v, len(centres))
+    yield pa.RecordBatch.from_pydict({"centre": pa.array(np.arange(len(centres)), pa.int32()),
+                                      **{c: pa.array(v) for c, v in zip(("silhouette", "distance", "squared"), out)}})
+
+
+def fit_labels(batches, centres, models):
+    """Each point's cluster in every model."""
+    import pyarrow as pa
+
+    for batch in batches:
+        if batch.num_rows:
+            near, _ = nearest_centres(feature_rows(batch), centres, models)
+            labels = [(near[:, n] - m.start).tolist() for n, m in enumerate(models)]
+            yield pa.RecordBatch.from_arrays([batch["employee_id"], pa.array([*zip(*labels)], pa.list_(pa.int32()))],
+                                             ["employee_id", "labels"])
