@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clima.functions.distributions import chi2_upper_tail, f_upper_tail, normal_two_sided
 from clima.operators.common import pct, total_before
 from clima.schema import SCORE_COLUMNS
+from clima.session import ensure_checkpoint_dir, materialize
 
 FOREST_SCORES = ["career_clarity", "permanence_expectation", "position_interest", "manager_interaction",
                  "learning_development", "feedback_score"]
@@ -244,37 +245,36 @@ def train_test_split(wide: DataFrame, test: float = 0.2, seed: int = 42) -> Data
     return complete_rows(wide).select("response_id", (u < F.lit(float(test))).alias("is_test"))
 
 
-def fit_enps_forest(wide: DataFrame, split: DataFrame, num_trees: int = 100, max_depth: int = 12, seed: int = 42):
+def fit_enps_forest(wide: DataFrame, split: DataFrame, num_trees: int = 100, max_depth: int = 30, seed: int = 42):
     """Random forest of eNPS on six scores and drop-first one-hot categories.
 
+    Trees grow until their leaves are pure, or to 30 levels, the most that
+    MLlib allows. Each row's place in every tree is kept and checkpointed, so
+    deep levels do not walk the trees from the root again.
+
     Returns ``(model, feature_names, predictions)``; predictions are the test
     rows ``(response_id, enps_score, prediction)``.
     """
-    rows = complete_rows(wide).join(split, "response_id")
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc") for c in FOREST_CATEGORIES]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in FOREST_CATEGORIES],
-                        outputCols=[f"{c}_vec" for c in FOREST_CATEGORIES], dropLast=False)
-    prep = Pipeline(stages=[*idx, enc]).fit(rows)
-    # drop-first: the first (alphabetical) level of each category is the baseline.
-    labels = [m.labels for m in prep.stages[:len(FOREST_CATEGORIES)]]
-    cat_cols, names = [], list(FOREST_SCORES)
-    encoded = prep.transform(rows)
-    from pyspark.ml.functions import vector_to_array
-    for c, levels in zip(FOREST_CATEGORIES, labels):
-        arr = vector_to_array(f"{c}_vec")
-        for j, lev in enumerate(levels[1:], start=1):
-            name = f"{c}_{lev}"
-            encoded = encoded.withColumn(f"_oh_{len(cat_cols)}", arr[j])
-            cat_cols.append(f"_oh_{len(cat_cols)}")
-            names.append(name)
-    assembled = VectorAssembler(inputCols=[*FOREST_SCORES, *cat_cols], outputCol="features").transform(
-        encoded.withColumn("label", F.col("enps_score").cast("double")))
-    train = assembled.where(~F.col("is_test"))
-    test = assembled.where(F.col("is_test"))
-    model = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all",
-                                  seed=seed, labelCol="label").fit(train)
-    preds = model.transform(test).select("response_id", "enps_score", "prediction")
-    return model, names, preds
+    rows = complete_rows(wide).join(split, "response_id").withColumn("label", F.col("enps_score").cast("double"))
+    ensure_checkpoint_dir(wide.sparkSession)
+    vectors = [f"{c}_vec" for c in FOREST_CATEGORIES]
+    encoder = Pipeline(stages=[
+        *[StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc") for c in FOREST_CATEGORIES],
+        OneHotEncoder(inputCols=[f"{c}_idx" for c in FOREST_CATEGORIES], outputCols=vectors, dropLast=False),
+        VectorAssembler(inputCols=[*FOREST_SCORES, *vectors], outputCol="all"),
+    ]).fit(rows)
+    # Drop-first: the first (alphabetical) level of each category is the baseline.
+    names = [(name, True) for name in FOREST_SCORES]
+    for c, indexer in zip(FOREST_CATEGORIES, encoder.stages):
+        names += [(f"{c}_{level}", n > 0) for n, level in enumerate(indexer.labels)]
+    slicer = VectorSlicer(inputCol="all", outputCol="features", indices=[n for n, (_, kept) in enumerate(names) if kept])
+    encoded = materialize(slicer.transform(encoder.transform(rows)).select(
+        "response_id", "enps_score", "is_test", "label", "features"), "forest-rows")
+    model = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed,
+                                  labelCol="label", cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024).fit(
+        encoded.where("NOT is_test"))
+    preds = model.transform(encoded.where("is_test")).select("response_id", "enps_score", "prediction")
+    return model, [name for name, kept in names if kept], preds
 
 
 def regression_metrics(preds: DataFrame) -> DataFrame:
