@@ -4,7 +4,8 @@ A page is read as a stream of text slots, each named by the path of block elemen
 pages are aligned one after another: where they differ, the odd part becomes an optional group; where a part follows
 itself, it becomes a repeated group; what pages fill in differently is a slot. The result, a regular expression
 without alternatives, is the host's wrapper. Its slots inside menus, headers, footers, sidebars, notices, adverts,
-forms and comments are dropped; of the rest, those inside an article are the main text, or all if there is no article.
+forms and comments are dropped. Of the rest, a page's main text is what it has inside an article, or all if the page
+has no article.
 
 Only distinct streams of a host are aligned, after repeated groups are folded, so a host with any number of pages
 sends a few short rows. Rows: a null page has an empty text. Pages without a host share one wrapper. Repeated rows
@@ -26,8 +27,8 @@ from clima.llm.url_filter import url_parts
 from clima.session import materialize
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|$)|<[!?][^>]*+(?:>|$)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\"<>]++)*+)>", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track".split())
@@ -39,7 +40,9 @@ APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|site-header|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Elements whose id says what they hold. On others, such as headings, an id is a mark to link to.
+HOLDERS = set("div section table ul ol dl details figure".split())
 
 
 def blocks(html: str) -> Iterator[tuple[str, str]]:
@@ -51,7 +54,7 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            yield "/".join(name for _, name in stack), text
+            yield "/".join(name for _, name in stack) or ".", text
 
     at = 0
     for token in TOKEN.finditer(html):
@@ -74,8 +77,9 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         if stack and (stack[-1][0] == "p" or tag in ENDED_BY.get(stack[-1][0], ())):
             stack.pop()
         inside = any(t in ("article", "main") for t, _ in stack)
-        apart = tag in APART and not (tag == "header" and inside) or token[4] and any(
-            APART_NAMES.search(a or b or c) for a, b, c in NAMES.findall(token[4])) and tag not in ("html", "body", "article")
+        apart = tag in APART and not (tag == "header" and inside) or token[4] and tag not in ("html", "body", "article") and any(
+            APART_NAMES.search(a or b or c) for kind, a, b, c in NAMES.findall(token[4])
+            if kind.lower() != "id" or tag in HOLDERS)
         stack.append((tag, f"!{tag}" if apart else tag))
     words.append(html[at:])
     yield from flush()
@@ -102,10 +106,15 @@ def align(wrapper: list[tuple[str, bool]], slots: list[str]) -> list[tuple[str,
 
 
 def main_slots(wrapper: list[tuple[str, bool]]) -> list[str]:
-    """The slots of a wrapper that hold the main text."""
-    own = [s for s in dict.fromkeys(s for s, _ in wrapper) if "!" not in s]
-    article = [s for s in own if {"article", "main"} & set(s.split("/"))]
-    return article or own
+    """The slots of a wrapper that can hold main text."""
+    return [s for s in dict.fromkeys(s for s, _ in wrapper) if "!" not in s]
+
+
+def main_text(html: str, slots: set[str]) -> str:
+    """The text a page has in the slots: that inside an article, if it has any, else all."""
+    found = [(path, text) for path, text in blocks(html) if path in slots]
+    article = [text for path, text in found if {"article", "main"} & set(path.split("/"))]
+    return "\n\n".join(article or [text for _, text in found])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -135,8 +144,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            texts = ["\n\n".join(text for path, text in blocks(html or "") if path in wanted)
-                     for html, wanted in zip(part["html"], map(set, part["slots"]))]
+            texts = [main_text(html or "", slots) for html, slots in zip(part["html"], map(set, part["slots"]))]
             yield pd.DataFrame({"id": part["id"], "url": part["url"], "text": texts, "n_chars": list(map(len, texts))})
 
     kind = pages.schema[id_col].dataType.simpleString()
