@@ -13,6 +13,7 @@ pieces. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -24,6 +25,8 @@ from clima.llm.phrases import mix
 SPACE = "▁"
 #: Characters of text that are cut together, and words whose lattices are built together.
 TOGETHER, WORDS = 2_000_000, 10_000
+#: Words whose lattices a worker keeps. Beyond them it forgets all but the first half, which holds the common ones.
+REMEMBERED = 200_000
 PRIME, ODD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 _open: dict[tuple[str, float], PieceLattice] = {}
@@ -55,6 +58,11 @@ class PieceLattice:
         self.weight = np.zeros(len(ids) + 1)
         self.weight[list(usual.values())] = -sharpness * np.log(np.arange(len(usual)) + 10.0)
         self.weight[-1] = -sharpness * np.log(len(usual) + 10.0)
+        # Lattices of the words met so far, one after another.
+        self.number: dict[str, int] = {}
+        self.ends = np.zeros(0, np.int64)  # of each word, in characters
+        self.letters = np.zeros(0, np.uint32)
+        self.edges = (np.zeros(1, np.int64), np.zeros(0, np.uint8), np.zeros(0, np.int32), np.zeros(0, np.float32))
 
     @staticmethod
     def _hash(text: str) -> int:
@@ -75,6 +83,27 @@ class PieceLattice:
             rest.append((size.astype(np.uint8), piece, upto.astype(np.float32)))
         return np.concatenate(firsts), *(np.concatenate(x) for x in zip(*rest))
 
+    def _keep(self, words: int) -> None:
+        """Forget all but the first ``words``."""
+        self.number = {word: n for word, n in self.number.items() if n < words}
+        self.ends = self.ends[:words]
+        letters = int(self.ends[-1])
+        first, *rest = self.edges
+        self.letters, first = self.letters[:letters], first[:letters + 1]
+        self.edges = first, *(x[:first[-1]].copy() for x in rest)
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the lattices of new words."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.ends = np.r_[self.ends, len(self.letters) + np.cumsum(sizes)]
+        if not sizes.sum():
+            return
+        self.letters = np.r_[self.letters, np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        first, *rest = self.lattices(words)
+        before = self.edges[0][-1]
+        self.edges = (np.r_[self.edges[0][:-1], before + first, before + len(rest[0])],
+                      *(np.r_[old, new] for old, new in zip(self.edges[1:], rest)))
+
     def lattice(self, words: Sequence[str]) -> tuple[np.ndarray, ...]:
         """Edges of all words' lattices, grouped by the position where they end, likeliest first.
 
@@ -116,27 +145,31 @@ class PieceLattice:
         order = np.lexsort((-chance, end))
         end, size, piece, chance = end[order], size[order], piece[order], chance[order]
         first = np.searchsorted(end, np.arange(len(codes) + 1))
-        total = np.cumsum(chance)
-        upto = total - np.r_[0.0, total][first[end]]
+        # Added up edge by edge, so that a word's chances do not depend on the words beside it.
+        upto, counts = chance, np.diff(first)
+        for n in range(1, counts.max()):
+            nth = first[:-1][counts > n] + n
+            upto[nth] += upto[nth - 1]
         upto[first[1:] - 1] = 2.0  # the last edge takes what rounding leaves
         return first, size, piece, upto
 
     def encode(self, texts: Sequence[str], keys: Sequence[object]) -> list[np.ndarray]:
         """One sampled segmentation of each text; equal keys and texts give equal pieces."""
-        number: dict[str, int] = {}
+        if len(self.number) > REMEMBERED:
+            self._keep(REMEMBERED // 2)
+        number, before = self.number, len(self.number)
         rows = [[number.setdefault(" " + w if n else w, len(number)) for n, w in enumerate(t.split(" "))] for t in texts]
-        words = list(number)
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        if not sizes.sum():
-            return [np.zeros(0, np.int32) for _ in texts]
-        first, length, piece, upto = self.lattices(words)
+        if len(number) > before:
+            self._learn([*islice(number, before, None)])
+        first, length, piece, upto = self.edges
+        sizes = np.diff(self.ends, prepend=0)
         counts = np.fromiter(map(len, rows), np.int64, len(rows))
         word = np.concatenate([np.array(r, np.int64) for r in rows])
         within = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
         seed = np.repeat(np.array([crc32(str(k).encode()) for k in keys], np.uint64), counts)
         seed = mix(seed * ODD + within.astype(np.uint64))
         # Backward sampling, for all words of all texts at once.
-        who, left, last, steps = np.flatnonzero(sizes[word]), sizes[word], np.cumsum(sizes)[word] - 1, []
+        who, left, last, steps = np.flatnonzero(sizes[word]), sizes[word], self.ends[word] - 1, []
         left, last = left[who], last[who]
         while len(who):
             draw = (mix(seed[who] + left.astype(np.uint64) * ODD) >> np.uint64(11)) * 2.0 ** -53
@@ -158,8 +191,7 @@ class PieceLattice:
         ends = stop[np.cumsum(counts) - 1]
         odd = np.flatnonzero(ids < 0)
         if len(odd):  # characters outside the vocabulary become their bytes
-            line = "".join(words)
-            spelt = {i: [self.byte[b] for b in line[-1 - i].encode()] for i in set(ids[odd].tolist())}
+            spelt = {i: [self.byte[b] for b in chr(self.letters[-1 - i]).encode()] for i in set(ids[odd].tolist())}
             width = np.ones(len(ids), np.int64)
             width[odd] = [len(spelt[i]) for i in ids[odd].tolist()]
             wide = np.repeat(ids, width)
