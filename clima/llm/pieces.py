@@ -24,14 +24,22 @@ from clima.llm.phrases import mix
 
 SPACE = "▁"
 #: Characters of text that are cut together, and words whose lattices are built together.
-TOGETHER, WORDS = 2_000_000, 10_000
+TOGETHER, WORDS = 1_000_000, 10_000
 #: Words whose lattices a worker keeps. Beyond them it forgets all but the first half, which holds the common ones.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 PRIME, ODD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 _open: dict[tuple[str, float], PieceLattice] = {}
 
 
+class Numbering(dict):
+    """Numbers from 0 on for keys in the order they are first looked up."""
+
+    def __missing__(self, key: object) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class PieceLattice:
     """Segmentation lattices over one vocabulary. ``sharpness`` 0 makes all paths equally likely; higher values
     favour common pieces."""
@@ -59,7 +67,7 @@ class PieceLattice:
         self.weight[list(usual.values())] = -sharpness * np.log(np.arange(len(usual)) + 10.0)
         self.weight[-1] = -sharpness * np.log(len(usual) + 10.0)
         # Lattices of the words met so far, one after another.
-        self.number: dict[str, int] = {}
+        self.number = Numbering()  # of a word after a space; of a text's first word, as a tuple
         self.ends = np.zeros(0, np.int64)  # of each word, in characters
         self.letters = np.zeros(0, np.uint32)
         self.edges = (np.zeros(1, np.int64), np.zeros(0, np.uint8), np.zeros(0, np.int32), np.zeros(0, np.float32))
@@ -85,7 +93,7 @@ class PieceLattice:
 
     def _keep(self, words: int) -> None:
         """Forget all but the first ``words``."""
-        self.number = {word: n for word, n in self.number.items() if n < words}
+        self.number = Numbering(islice(self.number.items(), words))
         self.ends = self.ends[:words]
         letters = int(self.ends[-1])
         first, *rest = self.edges
@@ -158,9 +166,12 @@ class PieceLattice:
         if len(self.number) > REMEMBERED:
             self._keep(REMEMBERED // 2)
         number, before = self.number, len(self.number)
-        rows = [[number.setdefault(" " + w if n else w, len(number)) for n, w in enumerate(t.split(" "))] for t in texts]
+        rows = []
+        for text in texts:
+            first, *others = text.split(" ")
+            rows.append([number[first,], *map(number.__getitem__, others)])
         if len(number) > before:
-            self._learn([*islice(number, before, None)])
+            self._learn([w[0] if isinstance(w, tuple) else " " + w for w in islice(number, before, None)])
         first, length, piece, upto = self.edges
         sizes = np.diff(self.ends, prepend=0)
         counts = np.fromiter(map(len, rows), np.int64, len(rows))

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clima.llm.pieces import Numbering
 from clima.operators.common import bounded_broadcast
 from clima.session import materialize
 
@@ -102,7 +103,7 @@ class TokenAligner:
                         for i, p in enumerate(pieces)]
         self.lone = [self.b.piece_to_id(SPACE)]
         self.a_size, self.b_size = (np.array([*map(len, x)], np.int64) for x in (self.a_bytes, self.b_bytes))
-        self.number: dict[str, int] = {}
+        self.number = Numbering()
         self.groups: list[str | None] = []  # of a word: None if a tokenizer changes it
         self.counts = np.zeros((0, 4), np.int64)  # A tokens, B tokens, groups and links of a word
         self.codes = np.zeros(0, np.int64)  # the different pairs of linked ids
@@ -111,7 +112,7 @@ class TokenAligner:
     def forget(self) -> None:
         """Keep only the first words learnt."""
         keep = REMEMBERED // 2
-        self.number = dict(islice(self.number.items(), keep))
+        self.number = Numbering(islice(self.number.items(), keep))
         self.groups, self.counts, self.starts = self.groups[:keep], self.counts[:keep], self.starts[:keep + 1]
         self.pairs = self.pairs[:self.starts[-1]].copy()
 
@@ -153,13 +154,13 @@ class TokenAligner:
         rows = []
         for text in texts:
             words = [w[1:] for w in BETWEEN.split(" " + text)] if ODD_SPACE.search(text) else text.split(" ")
-            rows.append([number.setdefault(w, len(number)) for w in words] if text else [])
+            rows.append([*map(number.__getitem__, words)] if text else [])
         new = [*islice(number, before, None)]
         for at in range(0, len(new), LEARNT):
             self.learn(new[at:at + LEARNT])
         texts_groups = []
         for n, row in enumerate(rows):
-            groups = [self.groups[w] for w in row]
+            groups = [*map(self.groups.__getitem__, row)]
             if None in groups:
                 groups, rows[n] = [], []
             texts_groups.append(";".join(groups))
