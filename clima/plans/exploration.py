@@ -10,7 +10,7 @@ from clima.operators import clustering as K
 from clima.operators import features as X
 from clima.operators import relations as R
 from clima.operators import stats as ops
-from clima.session import new_run_dir
+from clima.session import materialize, new_run_dir
 from clima.sources.tables import SurveyTables
 
 
@@ -133,7 +133,7 @@ def score_segments(spark: SparkSession, root: str, ks=range(2, 7), seed: int = 4
     long = rows.select("employee_id", F.explode(F.array(*[
         F.struct(F.lit(i).alias("feature_ord"), F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
         for i, c in enumerate(cols)])).alias("x")).select("employee_id", "x.*")
-    points = X.feature_arrays(X.standardize_features(long)).cache()
+    points = materialize(X.feature_arrays(X.standardize_features(long)), "points")
     metrics, labels = K.select_k(points, ks, seed=seed, n_init=10)
     k = metrics.where("chosen").select("k").first()["k"]
     seg = rows.join(labels, "employee_id").groupBy("cluster").agg(
