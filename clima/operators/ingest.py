@@ -255,7 +255,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     The dimension tables take up any value that is present, so a lookup fails only where a value is missing.
     """
-    typed = map_survey_columns(lines, ["file_line"]).withColumns({
+    typed = map_survey_columns(lines, [c for c in ["file_line"] if c in lines.columns]).withColumns({
         "email": clean_email(F.col("email")), "corporate_email": clean_email(F.col("corporate_email")),
         "response_date": parse_response_date(F.col("response_date_text")),
         **{c: coerce_score(F.col(c)) for c in SCORE_COLUMNS}})

@@ -109,6 +109,18 @@ def kmeans_assign(spark: SparkSession, root: str, k: int = 9, n_init: int = 10,
     return K.kmeans_assign(_all_points(spark, root), k, seed, n_init)
 
 
+def place_new_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Employees without a stored segment, put into the one with the nearest centre.
+
+    The stored assignments with the new ones added are written as a table.
+    """
+    stored = read_segments(spark, root)
+    placed = materialize(K.place_in_segments(_all_points(spark, root), stored), "placed-employees")
+    added = placed.select("employee_id", "cluster", F.lit("nearest centre").alias("run_id"))
+    materialize(stored.unionByName(added, allowMissingColumns=True), "segment_assignments")
+    return placed
+
+
 def select_k(spark: SparkSession, root: str, ks=range(2, 11), n_init: int = 10) -> DataFrame:
     """Quality metrics per k from 2 to 10 and which k wins by silhouette."""
     metrics, _ = K.select_k(_all_points(spark, root), ks, n_init=n_init)

@@ -6,13 +6,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clima.operators import comment_scores
 from clima.operators import comments as C
 from clima.operators import relations as R
 from clima.operators import sentiment as S
 from clima.operators import topics as T
 from clima.schema import SURVEY_TABLES
 from clima.session import materialize, new_run_dir
-from clima.sources.tables import SurveyTables, publish_views
+from clima.sources.tables import SurveyTables, publish_views, read_table
 
 
 def comments(spark: SparkSession, root: str) -> DataFrame:
@@ -183,3 +184,11 @@ def publish_survey_views(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{name}' AS view_name, count(*) AS row_count, {comment_counts.get(name, 'CAST(NULL AS BIGINT)')} "
         f"AS comment_count FROM {name}" for name in [*SURVEY_TABLES, *comment_counts]))
+
+
+def learn_comment_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How positive every comment is, learned from other employees' comments and scores; the model is stored."""
+    words = materialize(comment_scores.comment_words(read_table(spark, root, "feedback_responses")), "comment-words")
+    weights = comment_scores.learn(words)
+    comment_scores.save_model(spark, weights, new_run_dir(spark, "comment-scores") + "/model")
+    return comment_scores.rate(words, weights)
