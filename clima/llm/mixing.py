@@ -1,43 +1,79 @@
 """Mixing documents so that the domains' shares of all tokens match target weights.
 
-A document belongs to every domain to some degree. A naive Bayes classifier, counted from a labelled table, gives
-each document's domain posteriors from the frequencies of a few letters and signs in its whole text. Projected
-gradient steps then fit a nonnegative rate per document such that the expected tokens of each domain match the
-targets, while rates stay close to 1. A step needs only the domain totals of the step before, so the corpus is never
-collected: each step is one grouped sum, and a document's rate follows from the list of past totals.
+A document belongs to every domain to some degree. A naive Bayes classifier, learned from a labelled table, gives each
+document's domain posteriors from the frequencies of a few letters and letter pairs in its whole text: those that best
+tell each two domains apart in the labelled texts. Projected gradient steps then fit a nonnegative rate per document
+such that the expected tokens of each domain match the targets. They start from 1 and stop when the targets are met, or
+when nothing moves any more because no rates meet them; a warning then names the shares reached. A step needs only the
+domain totals of the step before, so the corpus is never collected: each step is one grouped sum.
 
 Everything is DataFrame functions. Rows: a null or empty text has no tokens and the domains' prior as posterior; it
 does not count, but gets a rate. Repeated rows count each for itself. Labels naming a domain without a target are
-not used. An empty table gives an empty result.
+not used; without any label every document has the same posteriors. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
+from itertools import combinations
 from math import log, sqrt
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clima.session import materialize
 
-#: Letters and signs whose frequencies tell languages and kinds of text apart.
-SIGNS = ["th", "w", "sch", "ü", "ß", "é", "è", "eau", "ñ", "ó", "ue", "E", "T",
-         "#", "%", "!", "|", "&", "/", "\n"]
+#: Labelled texts from which the telling signs are chosen; the classifier itself counts all labelled texts.
+SIGN_TEXTS = 2000
+#: Signs chosen for each two domains.
+SIGNS_PER_PAIR = 4
 #: Frequencies fall into classes of a factor of two each; 0 means none.
 CLASSES = 10
-STEPS, CLOSE = 20, 1e-3
-#: Pull of the rates towards 1.
-STAY = 0.05
+#: Largest error of a domain's share, and the movement of shares below which targets count as out of reach.
+CLOSE, STILL = 5e-4, 1e-6
+#: Differences between domains below this part of the largest do not lengthen a step.
+FLAT = 0.01
+#: Steps after which the rates so far are stored.
+STORED = 20
 
 
-def sign_classes(text: Column) -> Column:
-    """The frequency class of each sign in ``text``."""
+def telling_signs(texts: DataFrame, domains: list[str]) -> list[str]:
+    """Letters and letter pairs whose frequencies differ most between each two of the domains.
+
+    ``texts`` has ``id, text, domain``; the :data:`SIGN_TEXTS` rows with the smallest hashes are used.
+    """
+    some = texts.where("text <> ''").orderBy(F.xxhash64("id"), "id").limit(SIGN_TEXTS)
+    letters = some.select("id", "domain", F.split("text", "").alias("one")).withColumn("size", F.size("one"))
+    pairs = F.zip_with(F.slice("one", 1, F.col("size") - 1), F.slice("one", 2, F.col("size") - 1),
+                       lambda a, b: F.concat(a, b))
+    shares = letters.select("id", "domain", "size", F.explode(F.concat("one", pairs)).alias("sign")).groupBy(
+        "id", "domain", "size", "sign").agg(F.count("*").alias("n")).withColumn("share", F.col("n") / F.col("size"))
+    rows = dict(letters.groupBy("domain").count().collect())
+    known = [d for d in domains if rows.get(d)]
+    of = lambda d, value: F.coalesce(F.sum(F.when(F.col("domain") == d, value)), F.lit(0.0)) / rows[d]
+    share, everyone = F.col("share"), sum(rows.values())
+    sums = shares.groupBy("sign").agg((F.sum(share * share) / max(everyone, 1)).alias("spread"), *[
+        c for i, d in enumerate(known) for c in (of(d, share).alias(f"m{i}"), of(d, share * share).alias(f"q{i}"))])
+    noise = lambda i: (F.col(f"q{i}") - F.col(f"m{i}") ** 2 + F.col("spread")) / rows[known[i]]
+    apart = [F.struct(F.lit(f"{i} {j}").alias("pair"), (F.abs(F.col(f"m{i}") - F.col(f"m{j}")) / F.sqrt(
+        noise(i) + noise(j))).alias("gap")) for i, j in combinations(range(len(known)), 2)]
+    if not apart:
+        return [" "]
+    best = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc("gap"), "sign"))
+    found = sums.select("sign", F.inline(F.array(*apart))).withColumn("place", best).where(
+        F.col("place") <= SIGNS_PER_PAIR).select("sign").distinct().collect()  # a few for each two domains
+    return sorted(row["sign"] for row in found) or [" "]
+
+
+def sign_classes(text: Column, signs: list[str]) -> Column:
+    """The frequency class of each of ``signs`` in ``text``."""
     size = F.length(text)
     share = lambda sign: (size - F.length(F.replace(text, F.lit(sign), F.lit("")))) / F.greatest(size, F.lit(1))
     grade = lambda x: F.when(x <= 0, 0).otherwise(F.greatest(F.lit(1), F.least(
         F.lit(CLASSES - 1), F.lit(CLASSES) + F.floor(F.log2(x)).cast("int"))))
-    return F.array(*[grade(share(sign)).cast("int") for sign in SIGNS])
+    return F.array(*[grade(share(sign)).cast("int") for sign in signs])
 
 
 def _numbers(values: list) -> Column:
@@ -58,19 +94,22 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Data
     """
     text = F.coalesce("text", F.lit(""))
     tokens = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
-    read = materialize(docs.select("id", tokens.cast("long").alias("tokens"), sign_classes(text).alias("signs")), "signs")
-    known = read.join(labelled.where(F.col("domain").isin(domains)).select("id", "domain").distinct(), "id")
+    labelled = materialize(labelled.where(F.col("domain").isin(domains)).select("id", "domain").distinct(), "domains")
+    signs = telling_signs(docs.join(labelled, "id"), domains)
+    read = materialize(docs.select("id", tokens.cast("long").alias("tokens"), sign_classes(text, signs).alias("signs")),
+                       "signs")
+    known = read.join(labelled, "id")
     counts = {(r[0], r[1], r[2]): r[3] for r in known.select("domain", F.posexplode("signs")).groupBy(
         "domain", "pos", "col").count().collect()}  # at most domains x signs x classes rows
     rows = {d: sum(counts.get((d, 0, c), 0) for c in range(CLASSES)) for d in domains}
     total = sum(rows.values())
     prior = [log((rows[d] + 1) / (total + len(domains))) for d in domains]
-    chances = [[log((counts.get((d, s, c), 0) + 0.5) / (rows[d] + 0.5 * CLASSES)) for s in range(len(SIGNS))
+    chances = [[log((counts.get((d, s, c), 0) + 0.5) / (rows[d] + 0.5 * CLASSES)) for s in range(len(signs))
                 for c in range(CLASSES)] for d in domains]
     # Signs are not independent: dividing by the root of their number keeps posteriors soft.
     score = _bound(F.transform("signs", lambda c, i: i * CLASSES + c + 1), lambda at: F.transform(
         F.arrays_zip(_numbers(prior).alias("prior"), _numbers(chances).alias("chance")), lambda d: F.aggregate(
-            at, F.lit(0.0), lambda s, i: s + F.element_at(d["chance"], i)) / sqrt(len(SIGNS)) + d["prior"]))
+            at, F.lit(0.0), lambda s, i: s + F.element_at(d["chance"], i)) / sqrt(len(signs)) + d["prior"]))
     odds = _bound(score, lambda s: _bound(F.array_max(s), lambda top: F.transform(s, lambda x: F.exp(x - top))))
     belief = _bound(odds, lambda o: _bound(F.aggregate(o, F.lit(0.0), lambda x, y: x + y), lambda all_: F.transform(
         o, lambda x: x / all_)))
@@ -78,13 +117,29 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Data
     return read.select("id", "tokens", F.when(F.col("tokens") > 0, belief).otherwise(flat).alias("belief"))
 
 
-def rate(belief: Column, pulls: list[list[float]]) -> Column:
+def rate(start: Column, belief: Column, pulls: list[list[float]]) -> Column:
     """A document's rate after one projected gradient step for each of ``pulls`` (a value per domain)."""
     if not pulls:
-        return F.lit(1.0)
+        return start
     dot = lambda pull: F.aggregate(F.zip_with(belief, pull, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(F.transform(_numbers(pulls), dot), F.lit(1.0), lambda r, slope: F.greatest(
-        F.lit(0.0), r - (slope + STAY * (r - 1.0)) / (1.0 + STAY)))
+    return F.aggregate(F.transform(_numbers(pulls), dot), start, lambda r, slope: F.greatest(F.lit(0.0), r - slope))
+
+
+def domain_totals(rows: DataFrame, rate_: Column, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected tokens of each domain when every document appears ``rate_`` times, and how alike the domains are.
+
+    The latter is given over documents with a rate above 0 and over all: tokens times the beliefs of each two domains.
+    """
+    known = rows.select("tokens", rate_.alias("rate"), *[F.element_at("belief", i + 1).alias(f"b{i}") for i in range(size)])
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+    both = [F.col("tokens") * F.col(f"b{i}") * F.col(f"b{j}") for i, j in pairs]
+    sums = known.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(f"b{i}")) for i in range(size)],
+                     *[F.sum(F.when(F.col("rate") > 0, c)) for c in both], *map(F.sum, both)).first()
+    found = np.array([x or 0.0 for x in sums])
+    alike = np.zeros((2, size, size))
+    for (i, j), used, all_ in zip(pairs, found[size:], found[size + len(pairs):]):
+        alike[:, i, j] = alike[:, j, i] = used, all_
+    return found[:size], *alike
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
@@ -94,24 +149,41 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     ``labelled`` has ``id_col`` and ``domain``; ``targets`` gives each domain's share of all tokens.
     """
     domains = sorted(targets)
-    weight = [targets[d] / sum(targets.values()) for d in domains]
-    rows = materialize(posteriors(docs.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text"),
-                                  labelled.withColumnRenamed(id_col, "id"), domains), "posteriors")
+    rows = materialize(posteriors(docs.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text"), labelled.select(
+        F.col(id_col).alias("id"), "domain"), domains), "posteriors").withColumn("rate", F.lit(1.0))
+    return fit_rates(rows, np.array([targets[d] for d in domains]) / sum(targets.values())).select(
+        F.col("id").alias(id_col), "tokens", "belief", "rate")
+
+
+def fit_rates(rows: DataFrame, weight: np.ndarray) -> DataFrame:
+    """``rows`` with the ``rate`` at which the domains' shares of all tokens are ``weight``.
+
+    Steps are scaled by how alike the domains are among the documents still in the mix, which takes few steps. Should
+    such a step lead away from the targets, later ones are scaled over all documents, which never do.
+    """
     pulls: list[list[float]] = []
-    base: list[float] = []
-    tokens = 0.0
-    for _ in range(STEPS):
-        held = _bound(F.col("tokens") * rate(F.col("belief"), pulls), lambda h: F.transform("belief", lambda p: p * h))
-        sums = dict(rows.select(F.posexplode(held)).groupBy("pos").agg(F.sum("col")).collect())
-        tokens = tokens or sum(sums.values())  # at first all rates are 1
+    tokens, top, before, error, careful = 0.0, 0.0, np.zeros(len(weight)), np.inf, False
+    while True:
+        totals, used, every = domain_totals(rows, rate(F.col("rate"), F.col("belief"), pulls), len(weight))
+        tokens = tokens or every.sum()
         if not tokens:
+            return rows
+        shares = totals / tokens
+        if np.abs(shares - weight).max() < CLOSE:
             break
-        shares = [sums[i] / tokens for i in range(len(domains))]
-        base = base or [max(s, 1e-6) for s in shares]
-        if max(abs(s - w) for s, w in zip(shares, weight)) < CLOSE:
+        if np.abs(shares - before).max() < STILL:
+            warnings.warn(f"no rates meet the target shares {weight.round(4).tolist()}; reached {shares.round(4).tolist()}")
             break
-        pulls.append([(s - w) / b for s, w, b in zip(shares, weight, base)])
-    return rows.select(F.col("id").alias(id_col), "tokens", "belief", rate(F.col("belief"), pulls).alias("rate"))
+        careful |= ((shares - weight) ** 2).sum() > error
+        before, error = shares, ((shares - weight) ** 2).sum()
+        spread, ways = np.linalg.eigh((every if careful else used) / tokens)
+        top = top or spread.max()
+        scale = ways / np.maximum(spread, FLAT * top) @ ways.T
+        pulls.append((scale @ (shares - weight)).tolist())
+        if len(pulls) == STORED:
+            rows = materialize(rows.withColumn("rate", rate(F.col("rate"), F.col("belief"), pulls)), "rates")
+            pulls = []
+    return rows.withColumn("rate", rate(F.col("rate"), F.col("belief"), pulls))
 
 
 def copies(rate_: Column, key: Column) -> Column:

@@ -163,14 +163,24 @@ def test_toxic_words_are_learned_with_their_misspellings():
     assert bad > 0.9 and odd > 0.3 and clean < 0.1 and empty == 0
 
 
-def test_rates_bring_domains_to_their_targets(spark):
+@pytest.mark.parametrize("goal", [0.5, 0.02, 0.97])
+def test_rates_bring_domains_to_their_targets(spark, goal):
     rows = [(i, "the thing with that " * 20 if i % 4 else "für müde große Füße " * 20) for i in range(80)] + [(80, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    labelled = spark.createDataFrame([(i, "en" if i % 4 else "de") for i in range(40)], "doc_id long, domain string")
-    mixed = mixing.mix_to_targets(docs, labelled, {"en": 0.5, "de": 0.5}).collect()
+    labelled = spark.createDataFrame([(i, "en" if i % 4 else "de", 1) for i in range(40)], "doc_id long, domain string, id int")
+    mixed = mixing.mix_to_targets(docs, labelled, {"en": goal, "de": 1 - goal}).collect()
     total = sum(r.tokens for r in mixed)
     assert len(mixed) == 81 and all(r["rate"] >= 0 for r in mixed)
-    assert abs(sum(r.tokens * r["rate"] * r.belief[0] for r in mixed) / total - 0.5) < 0.05
+    assert sum(r.tokens * r["rate"] * r.belief[1] for r in mixed) / total == pytest.approx(goal, abs=1e-3)
+
+
+def test_rates_for_targets_within_and_out_of_reach(spark):
+    rows = spark.createDataFrame([(10, [0.9, 0.1], 1.0), (30, [0.4, 0.6], 1.0)], "tokens long, belief array<double>, rate double")
+    share = lambda fit: sum(r.tokens * r["rate"] * r.belief[0] for r in fit.collect()) / 40
+    assert share(mixing.fit_rates(rows, np.array([0.8, 0.2]))) == pytest.approx(0.8, abs=1e-3)
+    with pytest.warns(UserWarning, match="no rates meet"):
+        fit = mixing.fit_rates(rows, np.array([0.0, 1.0]))  # every document has some of both
+    assert all(r["rate"] >= 0 for r in fit.collect())
 
 
 @pytest.mark.parametrize("job", [
