@@ -26,17 +26,29 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without strings of 100 bytes that start earlier; those of which nothing is left go."""
-    kept = repeats.remove_repeats(docs, 100).where("kept <> '' OR n_removed = 0").select("doc_id", "kept")
-    return docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("text", F.col("kept")).withColumn(
-        "n_chars", F.length("kept").cast("long")).select(docs.columns)
+    """Documents without strings of 100 bytes that start earlier; those of which nothing is left go.
+
+    Null texts become empty. Rows that share an id are told apart by their length.
+    """
+    done = repeats.remove_repeats(docs, 100).where("kept <> '' OR n_removed = 0").groupBy("doc_id", "n_bytes").agg(
+        F.max("kept").alias("kept"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("bytes before")
+    rest = docs.select(*[c for c in docs.columns if c not in ("text", "n_chars")], size)
+    new = {"text": done["kept"], "n_chars": F.length(done["kept"]).cast("long")}
+    return rest.join(done, (rest["doc_id"] == done["doc_id"]) & (rest["bytes before"] == done["n_bytes"])).select(
+        *[(new[c] if c in new else rest[c]).alias(c) for c in docs.columns])
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that languages and quality grades reach their shares of all tokens."""
-    rates = mixing.mix_to_targets(docs, queries.graded_domains(spark, folder), queries.MIX)
+    """Documents repeated or left out so that languages and quality grades reach their shares of all tokens.
+
+    Rows that share an id are repeated alike, by their mean rate.
+    """
+    rates = mixing.mix_to_targets(docs, queries.graded_domains(spark, folder), queries.MIX).groupBy("doc_id").agg(
+        F.avg("rate").alias("rate"))
     times = rates.select("doc_id", mixing.copies(F.col("rate"), F.col("doc_id")).alias("times")).where("times > 0")
-    return docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    return docs.join(times, docs["doc_id"] == times["doc_id"]).withColumn(
+        "number of the copy", F.explode(F.sequence(F.lit(1), times["times"]))).select(*[docs[c] for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
