@@ -31,8 +31,9 @@ SIGN_TEXTS = 2000
 SIGNS_PER_PAIR = 4
 #: Frequencies fall into classes of a factor of two each; 0 means none.
 CLASSES = 10
-#: Largest error of a domain's share, and the movement of shares below which targets count as out of reach.
-CLOSE, STILL = 5e-4, 1e-6
+#: Largest error of a domain's share, and the part of the squared error that a step must at least remove; where it
+#: removes less, the targets are out of reach.
+CLOSE, GAIN = 5e-4, 1e-3
 #: Differences between domains below this part of the largest do not lengthen a step.
 FLAT = 0.01
 #: Steps after which the rates so far are stored.
@@ -125,21 +126,16 @@ def rate(start: Column, belief: Column, pulls: list[list[float]]) -> Column:
     return F.aggregate(F.transform(_numbers(pulls), dot), start, lambda r, slope: F.greatest(F.lit(0.0), r - slope))
 
 
-def domain_totals(rows: DataFrame, rate_: Column, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected tokens of each domain when every document appears ``rate_`` times, and how alike the domains are.
-
-    The latter is given over documents with a rate above 0 and over all: tokens times the beliefs of each two domains.
-    """
-    known = rows.select("tokens", rate_.alias("rate"), *[F.element_at("belief", i + 1).alias(f"b{i}") for i in range(size)])
-    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
-    both = [F.col("tokens") * F.col(f"b{i}") * F.col(f"b{j}") for i, j in pairs]
-    sums = known.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(f"b{i}")) for i in range(size)],
-                     *[F.sum(F.when(F.col("rate") > 0, c)) for c in both], *map(F.sum, both)).first()
-    found = np.array([x or 0.0 for x in sums])
-    alike = np.zeros((2, size, size))
-    for (i, j), used, all_ in zip(pairs, found[size:], found[size + len(pairs):]):
-        alike[:, i, j] = alike[:, j, i] = used, all_
-    return found[:size], *alike
+def domain_totals(rows: DataFrame, rate_: Column, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens of each domain when every document appears ``rate_`` times, and how alike the domains are:
+    tokens times the beliefs of each two domains, over documents with a rate above 0."""
+    held = lambda r: F.transform("belief", lambda p: F.col("tokens") * r * p)
+    both = lambda r: F.flatten(F.transform("belief", lambda p: F.transform("belief", lambda q: F.when(
+        r > 0, F.col("tokens") * p * q).otherwise(0.0))))
+    sums = dict(rows.select(F.posexplode(_bound(rate_, lambda r: F.concat(held(r), both(r))))).groupBy("pos").agg(
+        F.sum("col")).collect())
+    found = np.array([sums.get(i, 0.0) for i in range(size + size * size)])
+    return found[:size], found[size:].reshape(size, size)
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
@@ -158,27 +154,27 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 def fit_rates(rows: DataFrame, weight: np.ndarray) -> DataFrame:
     """``rows`` with the ``rate`` at which the domains' shares of all tokens are ``weight``.
 
-    Steps are scaled by how alike the domains are among the documents still in the mix, which takes few steps. Should
-    such a step lead away from the targets, later ones are scaled over all documents, which never do.
+    Errors are weighed by how alike the domains are, so that few steps do. In this measure no step can lead away from
+    the targets; they are out of reach once a step hardly gains.
     """
     pulls: list[list[float]] = []
-    tokens, top, before, error, careful = 0.0, 0.0, np.zeros(len(weight)), np.inf, False
+    tokens, error, scale = 0.0, np.inf, np.zeros((len(weight), len(weight)))
     while True:
-        totals, used, every = domain_totals(rows, rate(F.col("rate"), F.col("belief"), pulls), len(weight))
-        tokens = tokens or every.sum()
-        if not tokens:
-            return rows
+        totals, alike = domain_totals(rows, rate(F.col("rate"), F.col("belief"), pulls), len(weight))
+        if not tokens:  # at first all rates are 1
+            tokens = alike.sum()
+            if not tokens:
+                return rows
+            spread, ways = np.linalg.eigh(alike / tokens)
+            scale = ways / np.maximum(spread, FLAT * spread.max()) @ ways.T
         shares = totals / tokens
         if np.abs(shares - weight).max() < CLOSE:
             break
-        if np.abs(shares - before).max() < STILL:
+        off = (shares - weight) @ scale @ (shares - weight)
+        if off > (1 - GAIN) * error:
             warnings.warn(f"no rates meet the target shares {weight.round(4).tolist()}; reached {shares.round(4).tolist()}")
             break
-        careful |= ((shares - weight) ** 2).sum() > error
-        before, error = shares, ((shares - weight) ** 2).sum()
-        spread, ways = np.linalg.eigh((every if careful else used) / tokens)
-        top = top or spread.max()
-        scale = ways / np.maximum(spread, FLAT * top) @ ways.T
+        error = off
         pulls.append((scale @ (shares - weight)).tolist())
         if len(pulls) == STORED:
             rows = materialize(rows.withColumn("rate", rate(F.col("rate"), F.col("belief"), pulls)), "rates")
