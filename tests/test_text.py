@@ -107,3 +107,10 @@ def test_scoring_is_partition_invariant(spark):
     many = S.score_comments(_comments(spark, texts).repartition(7))
     cols = ["response_id", "sentiment_label", "confidence", "sentiment_score"]
     assert sorted(one.select(cols).collect()) == sorted(many.select(cols).collect())
+
+
+def test_normalisation_splits_only_at_white_space_that_counts(spark):
+    # Made-up texts: a line separator and a next-line sign vanish, accents that stand alone and wide spaces separate.
+    texts = ["a b c\u0085d", "e´f g", "´ -", "LIGAﬁO ÇÃ", "x\x1cy"]
+    out = _by_id(C.with_normalized(_comments(spark, texts)), "normalized_text")
+    assert [out[i] for i in sorted(out)] == ["ab cd", "e f g", "", "ligafio ca", "x y"]
