@@ -1,8 +1,7 @@
-"""Per-employee features for segmentation, in long form ``(employee_id, feature, value)``.
+"""Per-employee features for segmentation: one array per employee, or long form ``(employee_id, feature, value)``.
 
-Long form keeps the data-dependent feature set (TF-IDF vocabulary, one-hot
-levels) out of the schema. :func:`feature_vectors` turns it into one MLlib
-vector per employee when a model needs one.
+Both keep the data-dependent feature set (TF-IDF vocabulary, one-hot levels)
+out of the schema.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from clima.functions.text import ngrams, word_runs
 from clima.operators.common import stddev_or_zero
 from clima.schema import COMMENT_COLUMNS
+from clima.session import materialize
 
 MEASURES = ["sentiment_score", "confidence", "normalized_score"]
 ACTIVITY = ["sentiment_std", "comment_count", "avg_confidence"]
@@ -63,26 +63,27 @@ def _kept_runs(text: Column, stop: list[str], min_len: int) -> Column:
 
 
 def document_terms(comments: DataFrame, stop: list[str] | None = None, min_len: int = 2) -> DataFrame:
-    """Term occurrences of each employee's document, computed comment by comment.
+    """Every term occurrence of each employee's document, ``(employee_id, term)``, computed comment by comment.
 
     A document is its comments joined by spaces, so its tokens are the
     comments' tokens in order and its bigrams are each comment's bigrams plus
     one bigram across each pair of consecutive non-empty comments. The
     cross-comment pairs come from a ``lag`` over each employee's short
     per-comment (first, last) token rows, which avoids assembling documents.
-    Returns ``(employee_id, term, tf)``.
+    The tokens are stored, as the terms are read once to choose a vocabulary
+    and once to count it; counting all terms of all employees would shuffle
+    several times the text.
     """
     stop = english_stop_words() if stop is None else stop
-    toks = comments.select("employee_id", "field_ord", "response_id",
-                           _kept_runs(F.col("original_text"), stop, min_len).alias("t")).where(F.size("t") > 0)
-    inner = toks.select("employee_id", F.explode(F.concat(F.col("t"), ngrams(F.col("t"), 2))).alias("term"))
+    toks = materialize(comments.select("employee_id", "field_ord", "response_id", _kept_runs(
+        F.col("original_text"), stop, min_len).alias("t")).where(F.size("t") > 0), "comment-terms")
+    pairs = F.zip_with(F.slice("t", 1, F.size("t") - 1), F.slice("t", 2, F.size("t")), lambda a, b: F.concat_ws(" ", a, b))
+    inner = toks.select("employee_id", F.explode(F.concat("t", pairs)).alias("term"))
     edges = toks.select("employee_id", "field_ord", "response_id",
                         F.element_at("t", 1).alias("first"), F.element_at("t", -1).alias("last"))
-    prev = previous_last_token(edges)
-    across = prev.select("employee_id", F.concat_ws(" ", "prev_last", "first").alias("term")).where(
-        F.col("prev_last").isNotNull())
-    terms = inner.select("employee_id", "term").unionByName(across)
-    return terms.groupBy("employee_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    across = previous_last_token(edges).where(F.col("prev_last").isNotNull()).select(
+        "employee_id", F.concat_ws(" ", "prev_last", "first").alias("term"))
+    return inner.unionByName(across)
 
 
 # Response ids per block when looking up each comment's predecessor (see previous_last_token).
@@ -116,33 +117,33 @@ def previous_last_token(edges: DataFrame) -> DataFrame:
     return heads.unionByName(rest)
 
 
-def top_vocabulary(tf: DataFrame, max_features: int = 100) -> list[str]:
+def top_vocabulary(terms: DataFrame, max_features: int = 100) -> list[str]:
     """The ``max_features`` terms with the highest total count (ties by term), sorted.
 
     A grouped count followed by a top-k: the result has at most
     ``max_features`` rows, so it is brought to the driver as a literal list.
     """
-    top = tf.groupBy("term").agg(F.sum("tf").alias("total")).orderBy(F.desc("total"), "term").limit(
+    top = terms.groupBy("term").agg(F.count(F.lit(1)).alias("total")).orderBy(F.desc("total"), "term").limit(
         max_features).collect()
     return sorted(r["term"] for r in top)
 
 
 def tfidf_features(comments: DataFrame, max_features: int = 100, stop: list[str] | None = None,
-                   tf: DataFrame | None = None, vocabulary: list[str] | None = None) -> DataFrame:
+                   terms: DataFrame | None = None, vocabulary: list[str] | None = None) -> DataFrame:
     """TF-IDF of the ``max_features`` most frequent unigrams and bigrams per employee.
 
     Lower-cased text, accents kept, tokens of two or more word characters,
     stop words removed before forming bigrams. The vocabulary is a top-k by
     total count (ties by term), bounded by ``max_features``. Weight
     ``tf * (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per employee; rows
-    with zero weight are omitted. ``tf`` and ``vocabulary`` may pass
+    with zero weight are omitted. ``terms`` and ``vocabulary`` may pass
     :func:`document_terms` and :func:`top_vocabulary` results already computed.
     """
-    # The term counts feed both the vocabulary (an eager top-k) and the weights.
-    tf = document_terms(comments, stop).persist() if tf is None else tf
-    vocabulary = top_vocabulary(tf, max_features) if vocabulary is None else vocabulary
+    terms = document_terms(comments, stop) if terms is None else terms
+    vocabulary = top_vocabulary(terms, max_features) if vocabulary is None else vocabulary
     n_docs = comments.select(F.countDistinct("employee_id")).scalar()
-    in_vocab = tf.where(F.col("term").isin(*vocabulary)) if vocabulary else tf.limit(0)
+    known = terms.where(F.col("term").isin(*vocabulary)) if vocabulary else terms.limit(0)
+    in_vocab = materialize(known.groupBy("employee_id", "term").agg(F.count(F.lit(1)).alias("tf")), "term-counts")
     df = in_vocab.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     w = in_vocab.join(F.broadcast(df), "term").select(
         "employee_id", "term",
@@ -187,61 +188,72 @@ def one_hot_profile(profile: DataFrame) -> DataFrame:
         F.when(F.try_element_at(F.col("_a"), F.col("l.attr")) == F.col("l.level"), 1.0).otherwise(0.0).alias("value"))
 
 
+def employee_features(scored: DataFrame, comments: DataFrame, profile: DataFrame, max_features: int = 100,
+                      stop: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """``employee_id, features`` with all features of each employee in one array, and the names of the features.
+
+    An entry holds ``feature_ord``, which counts the names, and ``value``, 0.0 where missing. Groups in order: the 24
+    ``<measure>_<field>`` sentiment values (sorted), ``tfidf_<term>`` for the vocabulary (sorted, padded with
+    ``tfidf_pad_<i>`` to ``max_features``), the three activity values, and the one-hot names (sorted). Employees are
+    the union of all parts. Each part has one row per employee, so no shuffle sees a row for every feature.
+    Profile rows that share an id give an entry each.
+    """
+    terms = document_terms(comments, stop)
+    vocabulary = top_vocabulary(terms, max_features)
+    levels = sorted((r.feature, r.attr, r.level) for r in one_hot_levels(profile).collect())  # the categories' values
+    measured = sorted((f"{m}_{f}", m, f) for m in MEASURES for f in COMMENT_COLUMNS)
+    names = [m[0] for m in measured] + [f"tfidf_{t}" for t in vocabulary] + [
+        f"tfidf_pad_{i}" for i in range(len(vocabulary), max_features)] + ACTIVITY + [level[0] for level in levels]
+
+    firsts = scored.groupBy("employee_id", "field").agg(F.min_by(F.struct(*MEASURES), "response_id").alias("m"))
+    said = firsts.groupBy("employee_id").agg(*[
+        F.max(F.when(F.col("field") == f, F.col("m"))).alias(f) for f in COMMENT_COLUMNS])
+    weights = tfidf_features(comments, max_features, stop, terms, vocabulary).groupBy("employee_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights"))
+    people = profile.select(F.col("id").alias("employee_id"), F.struct(*[c for c, _ in ONE_HOT]).alias("p")).groupBy(
+        "employee_id").agg(F.collect_list("p").alias("people"))
+    rows = comments.select("employee_id").distinct()
+    for part in (said, activity_features(scored), weights, people):
+        rows = rows.join(part, "employee_id", "full")
+
+    number = lambda value: F.coalesce(value.cast("double"), F.lit(0.0))
+    single = F.concat(
+        F.array(*[number(F.col(f)[m]) for _, m, f in measured]),
+        F.transform(F.array(*map(F.lit, vocabulary)).cast("array<string>"), lambda t: number(F.try_element_at("weights", t))),
+        F.array_repeat(F.lit(0.0), max_features - len(vocabulary)), F.array(*[number(F.col(a)) for a in ACTIVITY]))
+    entry = lambda ord_, value: F.struct(ord_.cast("int").alias("feature_ord"), value.alias("value"))
+    people_ = F.coalesce("people", F.array(F.lit(None).cast(people.schema["people"].dataType.elementType)))
+
+    def shown(n: int, attr: str, level: str) -> Column:
+        return F.array_sort(F.transform(people_, lambda p: entry(F.lit(n), F.when(p[attr] == level, 1.0).otherwise(0.0))))
+
+    indicators = [shown(n, attr, level) for n, (_, attr, level) in enumerate(levels, len(names) - len(levels))]
+    return rows.select("employee_id", F.concat(F.transform(single, lambda v, i: entry(i, v)), *indicators).alias("features")), names
+
+
+def feature_rows(features: DataFrame, names: list[str], value: str = "value") -> DataFrame:
+    """One row ``employee_id, feature, feature_ord`` and ``value`` for each entry of :func:`employee_features`."""
+    return features.select("employee_id", F.explode("features").alias("f")).select(
+        "employee_id", F.array(*map(F.lit, names))[F.col("f.feature_ord")].alias("feature"), "f.feature_ord",
+        F.col("f.value").alias(value))
+
+
 def assemble_features(scored: DataFrame, comments: DataFrame, profile: DataFrame, max_features: int = 100,
                       stop: list[str] | None = None) -> DataFrame:
-    """One aligned long-form feature set per employee, 0.0 where missing.
-
-    Groups in order: the 24 ``<measure>_<field>`` sentiment values (sorted),
-    ``tfidf_<term>`` for the vocabulary (sorted, padded with ``tfidf_pad_<i>``
-    to ``max_features``), the three activity values, and the one-hot names
-    (sorted). Employees are the union of all parts. The feature catalog is
-    bounded (at most 24 + ``max_features`` + 3 + one-hot levels), so every
-    employee is expanded over it from one scalar array and the values are
-    attached with one shuffle join on ``(employee_id, feature)``.
-    """
-    sent = sentiment_features(scored)
-    sent_long = sent.select("employee_id", F.explode(F.array(*[
-        F.struct(F.concat(F.lit(m + "_"), F.col("field")).alias("feature"), F.col(m).cast("double").alias("value"))
-        for m in MEASURES])).alias("x")).select("employee_id", "x.feature", "x.value")
-    tf = document_terms(comments, stop).persist()
-    vocabulary = top_vocabulary(tf, max_features)
-    tfidf = tfidf_features(comments, max_features, stop, tf, vocabulary).select(
-        "employee_id", F.concat(F.lit("tfidf_"), F.col("term")).alias("feature"), F.col("weight").alias("value"))
-    act = activity_features(scored)
-    act_long = act.select("employee_id", F.explode(F.array(*[
-        F.struct(F.lit(a).alias("feature"), F.col(a).cast("double").alias("value")) for a in ACTIVITY])).alias("x")
-    ).select("employee_id", "x.feature", "x.value")
-    onehot = one_hot_profile(profile)
-    values = sent_long.unionByName(tfidf).unionByName(act_long).unionByName(onehot)
-
-    catalog = feature_catalog(comments, profile, max_features, vocabulary)
-    cat_array = catalog.select(F.array_sort(F.collect_list(F.struct("feature_ord", "feature")))).scalar()
-    emps = scored.select("employee_id").unionByName(comments.select("employee_id")).unionByName(
-        profile.select(F.col("id").alias("employee_id"))).distinct()
-    grid = emps.select("employee_id", F.explode(cat_array).alias("c")).select(
-        "employee_id", "c.feature", F.col("c.feature_ord").cast("int").alias("feature_ord"))
-    return grid.join(values, ["employee_id", "feature"], "left").select(
-        "employee_id", "feature", "feature_ord", F.coalesce("value", F.lit(0.0)).alias("value"))
-
-
-def feature_catalog(comments: DataFrame, profile: DataFrame, max_features: int, vocabulary: list[str]) -> DataFrame:
-    """``(feature, feature_ord)`` in assembly order (see :func:`assemble_features`).
-
-    Sentiment, text and activity names are known on the driver (the
-    vocabulary has at most ``max_features`` terms); the one-hot names are the
-    distinct profile levels.
-    """
-    spark = comments.sparkSession
-    names = sorted(f"{m}_{f}" for m in MEASURES for f in COMMENT_COLUMNS)
-    names += [f"tfidf_{t}" for t in sorted(vocabulary)]
-    names += [f"tfidf_pad_{i}" for i in range(len(vocabulary), max_features)]
-    names += list(ACTIVITY)
-    fixed = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, feature_ord int")
-    onehot = one_hot_levels(profile).select("feature")
-    # The one-hot names are a few hundred rows at most; one ordered window numbers them.
-    ranked = onehot.select("feature", (F.row_number().over(Window.orderBy("feature")) - 1 + len(names))
-                           .cast("int").alias("feature_ord"))
-    return fixed.unionByName(ranked)
+    """:func:`employee_features` in long form: ``employee_id, feature, feature_ord, value``."""
+    return feature_rows(*employee_features(scored, comments, profile, max_features, stop))
+
+
+def standardize_arrays(features: DataFrame) -> DataFrame:
+    """:func:`employee_features` with z-scores, as :func:`standardize_features` gives them, for values."""
+    stats = {r[0]: r[1:] for r in features.select(F.explode("features").alias("f")).groupBy("f.feature_ord").agg(
+        F.avg("f.value"), F.stddev_pop("f.value")).collect()}  # one row per feature
+    of = lambda n: F.array(*[F.lit(float(stats[i][n])) for i in range(len(stats))])
+    if not stats:
+        return features
+    z = lambda f, mean, deviation: F.when(deviation > 0, (f["value"] - mean) / deviation).otherwise(F.lit(0.0))
+    return features.withColumn("features", F.transform("features", lambda f: F.struct(
+        f["feature_ord"].alias("feature_ord"), z(f, of(0)[f["feature_ord"]], of(1)[f["feature_ord"]]).alias("value"))))
 
 
 def standardize_features(features: DataFrame) -> DataFrame:

@@ -57,3 +57,24 @@ def test_standardize_population_deviation(spark):
     z = X.standardize_features(spark.createDataFrame(rows, "employee_id long, feature string, feature_ord int, value double"))
     got = {(r["employee_id"], r["feature"]): r["z"] for r in z.collect()}
     assert got == {(1, "a"): -1.0, (2, "a"): 1.0, (1, "b"): 0.0, (2, "b"): 0.0}
+
+
+def test_features_are_one_row_per_employee_and_agree_with_the_long_form(spark):
+    comments = spark.createDataFrame(
+        [(1, "enps_comment", 7, 10, "boa equipe"), (1, "enps_comment", 7, 11, "equipe"), (2, "enps_comment", 7, 12, "ruim")],
+        "employee_id long, field string, field_ord int, response_id long, original_text string")
+    scored = comments.selectExpr("employee_id", "field", "response_id", "response_id / 10 AS sentiment_score",
+                                 "0.5D AS confidence", "1.0D AS normalized_score")
+    profile = spark.createDataFrame([(1, "IT", "Dev", None, "Y", "1"), (2, "HR", "Dev", "F", "Y", "1"), (3, "HR", "Dev", "F", "Y", "1")],
+                                    "id long, department_name string, position_title string, gender string, "
+                                    "generation string, company_tenure string")
+    features, names = X.employee_features(scored, comments, profile, max_features=6)
+    assert features.count() == 3 and {len(r.features) for r in features.collect()} == {len(names)}
+    got = {(r.employee_id, r.feature): r.value for r in X.feature_rows(features, names).collect()}
+    assert len(got) == 3 * (24 + 6 + 3 + 6)
+    assert got[1, "sentiment_score_enps_comment"] == 1.0 and got[1, "comment_count"] == 2.0
+    assert [got[e, "tfidf_ruim"] for e in (1, 2, 3)] == [0.0, 1.0, 0.0] and got[3, "tfidf_pad_5"] == 0.0
+    assert [got[e, "department_HR"] for e in (1, 2, 3)] == [0.0, 1.0, 1.0] and got[1, "gender_F"] == 0.0
+    z = {(r.employee_id, r.feature): r.z for r in X.feature_rows(X.standardize_arrays(features), names, "z").collect()}
+    plain = X.standardize_features(X.feature_rows(features, names)).collect()
+    assert len(z) == len(plain) and all(z[r.employee_id, r.feature] == pytest.approx(r.z) for r in plain)

@@ -111,6 +111,6 @@ def test_scoring_is_partition_invariant(spark):
 
 def test_normalisation_splits_only_at_white_space_that_counts(spark):
     # Made-up texts: a line separator and a next-line sign vanish, accents that stand alone and wide spaces separate.
-    texts = ["a b c\u0085d", "e´f g", "´ -", "LIGAﬁO ÇÃ", "x\x1cy"]
+    texts = ["a\u2028b c\u0085d", "e\u00b4f\u2003g", "\u00b4 -", "LIGA\ufb01O \u00c7\u00c3", "x\x1cy"]
     out = _by_id(C.with_normalized(_comments(spark, texts)), "normalized_text")
-    assert [out[i] for i in sorted(out)] == ["ab cd", "e f g", "", "ligafio ca", "x y"]
+    assert out == ["ab cd", "e f g", "", "ligafio ca", "x y"]
