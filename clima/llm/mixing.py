@@ -40,12 +40,22 @@ FLAT = 0.01
 STORED = 20
 
 
-def telling_signs(texts: DataFrame, domains: list[str]) -> list[str]:
+def sign_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``id, text, domain`` of the :data:`SIGN_TEXTS` labelled texts with the smallest hashes.
+
+    They are chosen by id, so that no other text is sorted or moved.
+    """
+    docs = docs.where("text <> ''")
+    chosen = docs.select("id").join(labelled, "id").orderBy(F.xxhash64("id"), "id").limit(SIGN_TEXTS).distinct()
+    return materialize(docs.join(F.broadcast(chosen), "id").select("id", "text", "domain"), "sign-texts")
+
+
+def telling_signs(some: DataFrame, domains: list[str]) -> list[str]:
     """Letters and letter pairs whose frequencies differ most between each two of the domains.
 
-    ``texts`` has ``id, text, domain``; the :data:`SIGN_TEXTS` rows with the smallest hashes are used.
+    ``some`` has ``id, text, domain``.
     """
-    some = texts.where("text <> ''").orderBy(F.xxhash64("id"), "id").limit(SIGN_TEXTS)
+    some = some.repartition(SIGN_TEXTS // 50)  # a text takes many times its size while its letters are counted
     letters = some.select("id", "domain", F.split("text", "").alias("one")).withColumn("size", F.size("one"))
     pairs = F.zip_with(F.slice("one", 1, F.col("size") - 1), F.slice("one", 2, F.col("size") - 1),
                        lambda a, b: F.concat(a, b))
@@ -62,19 +72,21 @@ def telling_signs(texts: DataFrame, domains: list[str]) -> list[str]:
         noise(i) + noise(j))).alias("gap")) for i, j in combinations(range(len(known)), 2)]
     if not apart:
         return [" "]
-    best = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc("gap"), "sign"))
+    # Rounded, as sums of equal shares differ in their last digits with the order of the rows.
+    best = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc(F.round("gap", 9)), "sign"))
     found = sums.select("sign", F.inline(F.array(*apart))).withColumn("place", best).where(
         F.col("place") <= SIGNS_PER_PAIR).select("sign").distinct().collect()  # a few for each two domains
     return sorted(row["sign"] for row in found) or [" "]
 
 
 def sign_classes(text: Column, signs: list[str]) -> Column:
-    """The frequency class of each of ``signs`` in ``text``."""
-    size = F.length(text)
-    share = lambda sign: (size - F.length(F.replace(text, F.lit(sign), F.lit("")))) / F.greatest(size, F.lit(1))
+    """The frequency class of each of ``signs`` in ``text``, which is scanned once for each of them."""
+    found = lambda sign: (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign), F.lit("")))) / len(
+        sign.encode()) * len(sign)
     grade = lambda x: F.when(x <= 0, 0).otherwise(F.greatest(F.lit(1), F.least(
-        F.lit(CLASSES - 1), F.lit(CLASSES) + F.floor(F.log2(x)).cast("int"))))
-    return F.array(*[grade(share(sign)).cast("int") for sign in signs])
+        F.lit(CLASSES - 1), F.lit(CLASSES) + F.floor(F.log2(x)).cast("int")))).cast("int")
+    letters = F.struct(F.array(*map(found, signs)).alias("found"), F.greatest(F.length(text), F.lit(1)).alias("size"))
+    return _bound(letters, lambda t: F.transform(t["found"], lambda n: grade(n / t["size"])))
 
 
 def _numbers(values: list) -> Column:
@@ -96,7 +108,7 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Data
     text = F.coalesce("text", F.lit(""))
     tokens = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
     labelled = materialize(labelled.where(F.col("domain").isin(domains)).select("id", "domain").distinct(), "domains")
-    signs = telling_signs(docs.join(labelled, "id"), domains)
+    signs = telling_signs(sign_texts(docs, labelled), domains)
     read = materialize(docs.select("id", tokens.cast("long").alias("tokens"), sign_classes(text, signs).alias("signs")),
                        "signs")
     known = read.join(labelled, "id")

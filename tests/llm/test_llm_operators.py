@@ -190,3 +190,13 @@ def test_rates_for_targets_within_and_out_of_reach(spark):
     lambda d: pieces.encode_pieces(d, os.path.join(TOKENIZERS, "piece_bpe_32k.model"))])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(docs_of(spark, ["x"]).where("doc_id < 0")).count() == 0
+
+
+def test_signs_are_chosen_without_moving_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SIGN_TEXTS", 50)
+    docs = spark.range(300).selectExpr("id", "concat('ã', repeat('ab ', int(id) % 7)) AS text")
+    labelled = spark.range(0, 300, 2).selectExpr("id", "if(id % 4 = 0, 'x', 'y') AS domain")
+    some = mixing.sign_texts(docs, labelled)
+    assert some.count() == 50 and some.join(labelled, ["id", "domain"]).count() == 50
+    row = docs.where("id = 2").select(mixing.sign_classes(F.col("text"), ["ã", "b ", "z"]).alias("c")).first()
+    assert row.c == [7, 9, 0]  # 1 of 7 letters, 4 of 7, none
