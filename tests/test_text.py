@@ -114,3 +114,13 @@ def test_normalisation_splits_only_at_white_space_that_counts(spark):
     texts = ["a\u2028b c\u0085d", "e\u00b4f\u2003g", "\u00b4 -", "LIGA\ufb01O \u00c7\u00c3", "x\x1cy"]
     out = _by_id(C.with_normalized(_comments(spark, texts)), "normalized_text")
     assert out == ["ab cd", "e f g", "", "ligafio ca", "x y"]
+
+
+def test_words_reach_the_token_step_as_text():
+    """A plain string per comment; arrays of words took twice as long to hand over."""
+    import pandas as pd
+
+    from clima.functions.kernels import token_rewriter
+
+    rewrite = token_rewriter(stem_word, C.NEGATABLE_WORDS, C.SKIP_WORDS, C.negatable_stems(), ["e", "o"])
+    assert [*rewrite(pd.Series(["o ambiente e bom", "nao acho bom", "", None]))] == ["ambi bom", "NOT_bom", "", ""]
