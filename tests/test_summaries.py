@@ -126,3 +126,16 @@ def test_a_forest_finds_the_planted_predictor(spark):
     assert len(names) == len(stats.FOREST_SCORES) + 2 * len(stats.FOREST_CATEGORIES)
     assert stats.forest_importance(spark, model, names).first()["feature"] == stats.FOREST_SCORES[2]
     assert stats.regression_metrics(predicted).first()["r2"] > 0.95
+
+
+def test_trees_split_over_tasks_predict_as_whole_ones(spark):
+    """Made-up answers; nodes above 40 rows are split from histograms, so no task or driver holds a whole tree."""
+    value = lambda c, n: F.pmod(F.xxhash64("response_id", F.lit(c)), F.lit(n))
+    wide = spark.range(500).withColumnRenamed("id", "response_id").select(
+        "response_id", value("enps", 11).cast("int").alias("enps_score"), *[value(c, 9).cast("int").alias(c) for c in stats.FOREST_SCORES],
+        *[value(c, 4).cast("string").alias(c) for c in stats.FOREST_CATEGORIES])
+    split = stats.train_test_split(wide)
+    whole, parts = (stats.fit_enps_forest(wide, split, num_trees=3, few=few) for few in (10_000, 40))
+    assert parts[0].importances == pytest.approx(whole[0].importances) and sum(parts[0].importances) == pytest.approx(1)
+    predicted = [{r["response_id"]: r["prediction"] for r in forest[2].collect()} for forest in (whole, parts)]
+    assert len(predicted[0]) == split.where("is_test").count() and predicted[1] == pytest.approx(predicted[0])
