@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clima.functions.scores import trim_space
+from clima.functions.scores import is_placeholder
 from clima.functions.text import normalize_text, split_words
 from clima.schema import QUESTIONS
 
@@ -41,7 +41,7 @@ def comment_words(responses: DataFrame) -> DataFrame:
     rows = responses.select(F.col("id").alias("response_id"), team.alias("team"), F.explode(said).alias("c"))
     words = F.transform(split_words(normalize_text(F.col("c.text"))), lambda w: (
         F.pmod(F.xxhash64(w), F.lit(WORD_FEATURES)) + len(QUESTIONS)).cast("int"))
-    return rows.where(F.col("c.text").isNotNull() & (trim_space(F.col("c.text")) != "-")).select(
+    return rows.where(F.col("c.text").isNotNull() & ~is_placeholder(F.col("c.text"))).select(
         "response_id", "c.field", "c.score", "team", F.array_distinct(F.concat(F.array("c.question"), words)).alias("features"))
 
 

@@ -6,11 +6,13 @@ out of the schema.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clima.functions.text import ngrams, word_runs
+from clima.functions.kernels import term_frequencies, term_totals, word_picker
 from clima.operators.common import stddev_or_zero
 from clima.schema import COMMENT_COLUMNS
 from clima.session import materialize
@@ -57,33 +59,26 @@ def employee_documents(comments: DataFrame) -> DataFrame:
              "comment_count")
 
 
-def _kept_runs(text: Column, stop: list[str], min_len: int) -> Column:
-    runs = word_runs(text, min_len)
-    return F.filter(runs, lambda w: ~w.isin(*stop)) if stop else runs
-
-
 def document_terms(comments: DataFrame, stop: list[str] | None = None, min_len: int = 2) -> DataFrame:
-    """Every term occurrence of each employee's document, ``(employee_id, term)``, computed comment by comment.
+    """The words of each employee's document, ``(employee_id, words, joint)``, stored comment by comment.
 
     A document is its comments joined by spaces, so its tokens are the
     comments' tokens in order and its bigrams are each comment's bigrams plus
-    one bigram across each pair of consecutive non-empty comments. The
-    cross-comment pairs come from a ``lag`` over each employee's short
+    one bigram across each pair of consecutive non-empty comments. Those pairs
+    are rows of their own, marked ``joint``, whose two words count in their
+    comments already. They come from a ``lag`` over each employee's short
     per-comment (first, last) token rows, which avoids assembling documents.
-    The tokens are stored, as the terms are read once to choose a vocabulary
-    and once to count it; counting all terms of all employees would shuffle
-    several times the text.
+    Words stand in one text with single spaces; terms are counted where the
+    text is, as a row for every term would take several times the text.
     """
     stop = english_stop_words() if stop is None else stop
-    toks = materialize(comments.select("employee_id", "field_ord", "response_id", _kept_runs(
-        F.col("original_text"), stop, min_len).alias("t")).where(F.size("t") > 0), "comment-terms")
-    pairs = F.zip_with(F.slice("t", 1, F.size("t") - 1), F.slice("t", 2, F.size("t")), lambda a, b: F.concat_ws(" ", a, b))
-    inner = toks.select("employee_id", F.explode(F.concat("t", pairs)).alias("term"))
-    edges = toks.select("employee_id", "field_ord", "response_id",
-                        F.element_at("t", 1).alias("first"), F.element_at("t", -1).alias("last"))
-    across = previous_last_token(edges).where(F.col("prev_last").isNotNull()).select(
-        "employee_id", F.concat_ws(" ", "prev_last", "first").alias("term"))
-    return inner.unionByName(across)
+    toks = materialize(comments.select("employee_id", "field_ord", "response_id", F.pandas_udf(
+        word_picker(stop, min_len), "string")("original_text").alias("words")).where("words <> ''"), "comment-terms")
+    edges = toks.select("employee_id", "field_ord", "response_id", F.substring_index("words", " ", 1).alias("first"),
+                        F.substring_index("words", " ", -1).alias("last"))
+    across = materialize(previous_last_token(edges).where(F.col("prev_last").isNotNull()).select(
+        "employee_id", F.concat_ws(" ", "prev_last", "first").alias("words"), F.lit(True).alias("joint")), "joint-terms")
+    return toks.select("employee_id", "words", F.lit(False).alias("joint")).unionByName(across)
 
 
 # Response ids per block when looking up each comment's predecessor (see previous_last_token).
@@ -118,39 +113,47 @@ def previous_last_token(edges: DataFrame) -> DataFrame:
 
 
 def top_vocabulary(terms: DataFrame, max_features: int = 100) -> list[str]:
-    """The ``max_features`` terms with the highest total count (ties by term), sorted.
+    """The ``max_features`` terms of :func:`document_terms` with the highest total count (ties by term), sorted.
 
     A grouped count followed by a top-k: the result has at most
     ``max_features`` rows, so it is brought to the driver as a literal list.
     """
-    top = terms.groupBy("term").agg(F.count(F.lit(1)).alias("total")).orderBy(F.desc("total"), "term").limit(
+    counted = terms.select("words", "joint").mapInArrow(term_totals, "term string, n long")
+    top = counted.groupBy("term").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "term").limit(
         max_features).collect()
     return sorted(r["term"] for r in top)
 
 
-def tfidf_features(comments: DataFrame, max_features: int = 100, stop: list[str] | None = None,
-                   terms: DataFrame | None = None, vocabulary: list[str] | None = None) -> DataFrame:
-    """TF-IDF of the ``max_features`` most frequent unigrams and bigrams per employee.
+def term_weights(comments: DataFrame, max_features: int = 100, stop: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """``employee_id, weights`` with each employee's TF-IDF weights by the number of the term, and the vocabulary.
 
     Lower-cased text, accents kept, tokens of two or more word characters,
     stop words removed before forming bigrams. The vocabulary is a top-k by
     total count (ties by term), bounded by ``max_features``. Weight
-    ``tf * (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per employee; rows
-    with zero weight are omitted. ``terms`` and ``vocabulary`` may pass
-    :func:`document_terms` and :func:`top_vocabulary` results already computed.
+    ``tf * (ln((1 + N) / (1 + df)) + 1)``, L2-normalised per employee; terms
+    that an employee never uses are omitted.
     """
-    terms = document_terms(comments, stop) if terms is None else terms
-    vocabulary = top_vocabulary(terms, max_features) if vocabulary is None else vocabulary
-    n_docs = comments.select(F.countDistinct("employee_id")).scalar()
-    known = terms.where(F.col("term").isin(*vocabulary)) if vocabulary else terms.limit(0)
-    in_vocab = materialize(known.groupBy("employee_id", "term").agg(F.count(F.lit(1)).alias("tf")), "term-counts")
-    df = in_vocab.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    w = in_vocab.join(F.broadcast(df), "term").select(
-        "employee_id", "term",
-        (F.col("tf") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0)).alias("w"))
-    norms = w.groupBy("employee_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    return w.join(norms, "employee_id").select(
-        "employee_id", "term", (F.col("w") / F.col("_norm")).alias("weight")).where(F.col("weight") != 0)
+    terms = document_terms(comments, stop)
+    vocabulary = top_vocabulary(terms, max_features)
+    counted = terms.mapInArrow(lambda batches: term_frequencies(batches, vocabulary), "employee_id long, term int, n long")
+    counts = materialize(counted.where("employee_id IS NOT NULL").groupBy("employee_id", "term").agg(
+        F.sum("n").alias("tf")).groupBy("employee_id").agg(F.collect_list(F.struct("term", "tf")).alias("counts")), "term-counts")
+    n_docs = comments.select(F.countDistinct("employee_id")).first()[0]
+    df = dict(counts.select(F.explode("counts.term").alias("term")).groupBy("term").count().collect())  # one row per term
+    idf = F.array(*[F.lit(math.log((1 + n_docs) / (1 + df.get(n, 0))) + 1) for n in range(len(vocabulary))])
+    raw = F.transform("counts", lambda c: F.struct(c["term"].alias("term"), (c["tf"] * idf[c["term"]]).alias("weight")))
+    norm = lambda raw: F.sqrt(F.aggregate(raw, F.lit(0.0), lambda total, r: total + r["weight"] * r["weight"]))
+    scaled = lambda raw, norm: F.map_from_entries(F.transform(raw, lambda r: F.struct(r["term"], r["weight"] / norm)))
+    # As arguments of functions, the weights and their norm are computed once for each employee, not once for each term.
+    weights = F.transform(F.array(raw), lambda raw: F.transform(F.array(norm(raw)), lambda norm: scaled(raw, norm))[0])[0]
+    return counts.select("employee_id", weights.alias("weights")), vocabulary
+
+
+def tfidf_features(comments: DataFrame, max_features: int = 100, stop: list[str] | None = None) -> DataFrame:
+    """:func:`term_weights` in long form: ``employee_id, term, weight``."""
+    weights, vocabulary = term_weights(comments, max_features, stop)
+    return weights.select("employee_id", F.explode("weights").alias("n", "weight")).select(
+        "employee_id", F.array(*map(F.lit, vocabulary)).cast("array<string>")[F.col("n")].alias("term"), "weight")
 
 
 def activity_features(scored: DataFrame) -> DataFrame:
@@ -198,8 +201,7 @@ def employee_features(scored: DataFrame, comments: DataFrame, profile: DataFrame
     the union of all parts. Each part has one row per employee, so no shuffle sees a row for every feature.
     Profile rows that share an id give an entry each.
     """
-    terms = document_terms(comments, stop)
-    vocabulary = top_vocabulary(terms, max_features)
+    weights, vocabulary = term_weights(comments, max_features, stop)
     levels = sorted((r.feature, r.attr, r.level) for r in one_hot_levels(profile).collect())  # the categories' values
     measured = sorted((f"{m}_{f}", m, f) for m in MEASURES for f in COMMENT_COLUMNS)
     names = [m[0] for m in measured] + [f"tfidf_{t}" for t in vocabulary] + [
@@ -208,8 +210,6 @@ def employee_features(scored: DataFrame, comments: DataFrame, profile: DataFrame
     firsts = scored.groupBy("employee_id", "field").agg(F.min_by(F.struct(*MEASURES), "response_id").alias("m"))
     said = firsts.groupBy("employee_id").agg(*[
         F.max(F.when(F.col("field") == f, F.col("m"))).alias(f) for f in COMMENT_COLUMNS])
-    weights = tfidf_features(comments, max_features, stop, terms, vocabulary).groupBy("employee_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights"))
     people = profile.select(F.col("id").alias("employee_id"), F.struct(*[c for c, _ in ONE_HOT]).alias("p")).groupBy(
         "employee_id").agg(F.collect_list("p").alias("people"))
     rows = comments.select("employee_id").distinct()
@@ -219,7 +219,7 @@ def employee_features(scored: DataFrame, comments: DataFrame, profile: DataFrame
     number = lambda value: F.coalesce(value.cast("double"), F.lit(0.0))
     single = F.concat(
         F.array(*[number(F.col(f)[m]) for _, m, f in measured]),
-        F.transform(F.array(*map(F.lit, vocabulary)).cast("array<string>"), lambda t: number(F.try_element_at("weights", t))),
+        F.transform(F.array(*map(F.lit, range(len(vocabulary)))).cast("array<int>"), lambda n: number(F.try_element_at("weights", n))),
         F.array_repeat(F.lit(0.0), max_features - len(vocabulary)), F.array(*[number(F.col(a)) for a in ACTIVITY]))
     entry = lambda ord_, value: F.struct(ord_.cast("int").alias("feature_ord"), value.alias("value"))
     people_ = F.coalesce("people", F.array(F.lit(None).cast(people.schema["people"].dataType.elementType)))

@@ -78,3 +78,17 @@ def test_features_are_one_row_per_employee_and_agree_with_the_long_form(spark):
     z = {(r.employee_id, r.feature): r.z for r in X.feature_rows(X.standardize_arrays(features), names, "z").collect()}
     plain = X.standardize_features(X.feature_rows(features, names)).collect()
     assert len(z) == len(plain) and all(z[r.employee_id, r.feature] == pytest.approx(r.z) for r in plain)
+
+
+def test_terms_are_counted_once_for_each_distinct_term_of_a_batch():
+    """A row for every occurrence took several times the text."""
+    import pyarrow as pa
+
+    from clima.functions.kernels import term_frequencies, term_totals
+
+    batch = pa.RecordBatch.from_pydict({"employee_id": pa.array([5, 6, 5], pa.int64()), "words": ["a b a b", "b", "b a"],
+                                        "joint": [False, False, True]})
+    totals, = term_totals([batch])
+    assert {r["term"]: r["n"] for r in totals.to_pylist()} == {"a": 2, "b": 3, "a b": 2, "b a": 2}
+    found, = term_frequencies([batch], ["b", "b a", "c"])
+    assert [tuple(r.values()) for r in found.to_pylist()] == [(5, 0, 2), (5, 1, 1), (6, 0, 1), (5, 1, 1)]
